@@ -75,7 +75,7 @@ def json_kind(v: Column) -> Column:
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$") & F.coalesce(big, F.lit(False)), "integer")
+        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), F.when(F.coalesce(big, F.lit(False)), "integer").otherwise("number"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
         .otherwise("other")
     )

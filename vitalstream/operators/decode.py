@@ -19,6 +19,7 @@ from vitalstream.config import READING_FIELDS
 from vitalstream.functions.json import as_text, member, strict_json_from_parts, strict_json_parts
 from vitalstream.functions.signal import is_finite, to_float32
 from vitalstream.functions.time import event_time_from_created
+from vitalstream.operators.fence import fence
 from vitalstream.sources.records import POSITION, distinct_positions
 
 READING_COLUMNS = [
@@ -96,11 +97,10 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     The work is split in small projections (parse, extract, convert, check)
     so that every parsed document and field is computed once per row and the
-    generated code of each stays within the JVM's method size limit. The last
-    step emits the row through ``inline`` of a one-element array: predicate
-    pushdown cannot move later filters (on ``reason`` or ``event_time``)
-    below a generator, so they test the finished columns instead of
-    re-inlining the whole decode into the filter condition.
+    generated code of each stays within the JVM's method size limit. The
+    result passes a ``fence``, so later filters (on ``reason`` or
+    ``event_time``) test the finished columns instead of re-inlining the
+    whole decode into the filter condition.
     """
     text = F.col("value").cast("string")
     wrapped, digest = strict_json_parts(F.col("_text"))
@@ -159,8 +159,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     stage = stage.select(*RECORD_COLUMNS, *READING_FIELDS, reason.alias("reason"))
     event_time = F.when(F.col("reason").isNull(), event_time_from_created(F.col("created")))
-    row = F.struct(*RECORD_COLUMNS, *READING_FIELDS, "reason", event_time.alias("event_time"))
-    return stage.select(F.inline(F.array(row)))
+    return fence(stage.select("*", event_time.alias("event_time")))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
