@@ -111,6 +111,9 @@ def read_partitioned_files(spark: SparkSession, table_dir: str) -> DataFrame:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_dir)
     finally:
         spark.conf.set(key, before)
+    for col in ("archive_key", "label"):
+        if col not in files.columns:
+            files = files.withColumn(col, F.lit(None).cast("string")).where(F.lit(False))
     return files.select("path", "length", "content", "archive_key", "label")
 
 
@@ -122,6 +125,9 @@ def file_row_counts(spark: SparkSession, table_dir: str) -> DataFrame:
         table = spark.read.parquet(table_dir)
     finally:
         spark.conf.set(key, before)
+    for col in ("archive_key", "label"):
+        if col not in table.columns:
+            table = table.withColumn(col, F.lit(None).cast("string")).where(F.lit(False))
     return table.groupBy("archive_key", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -176,6 +182,7 @@ def run_archive(
     work_dir: str,
     layout: str = "patient",
     length_ms: int = ARCHIVE_WINDOW_MS,
+    objects_dir: str | None = None,
 ) -> ArchiveResult:
     """Archive timed readings: table, published objects, sidecars, manifest.
 
@@ -186,7 +193,7 @@ def run_archive(
     """
     spec = LAYOUTS[layout]
     table_dir = f"{work_dir}/table"
-    objects_dir = f"{work_dir}/objects/{spec['bucket']}"
+    objects_dir = objects_dir or f"{work_dir}/objects/{spec['bucket']}"
     write_archive_table(archive_rows(readings, layout, length_ms), table_dir)
 
     files = read_partitioned_files(spark, table_dir).withColumn(
