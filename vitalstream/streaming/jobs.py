@@ -149,13 +149,16 @@ def start_spike_alerts(records: DataFrame, work_dir: str, topics=ICU_TOPIC, thre
 def window_max_stream(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Closed monitor windows with signed max and distinct-reading count.
 
-    Re-read copies share their event time, so de-duplicating on position
-    plus event time keeps the de-duplication state evictable by the same
-    watermark.
+    Re-read copies are counted once by keeping the set of record positions in
+    the window's state (bounded by one window of one monitor). A separate
+    de-duplication step would drop out-of-order readings whose window is
+    still open, which the window itself must accept.
     """
-    distinct = readings.withWatermark("event_time", delay).dropDuplicates([*POSITION, "event_time"])
-    stats = distinct.groupBy("monitor_id", F.window("event_time", f"{length_ms} milliseconds")).agg(
-        F.max("ecg_signal").alias("max_ecg_signal"), F.count(F.lit(1)).alias("readings")
+    stats = readings.withWatermark("event_time", delay).groupBy(
+        "monitor_id", F.window("event_time", f"{length_ms} milliseconds")
+    ).agg(
+        F.max("ecg_signal").alias("max_ecg_signal"),
+        F.size(F.collect_set(F.struct(*POSITION))).cast("long").alias("readings"),
     )
     return stats.select(
         "monitor_id",
@@ -180,7 +183,7 @@ def start_window_max(records: DataFrame, work_dir: str, once: bool = True) -> li
 
 # ---------------------------------------------------------------- archive
 
-ARCHIVE_ROW = F.struct(*POSITION, "monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate", "event_time")
+ARCHIVE_ROW_COLUMNS = [*POSITION, "monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate", "event_time"]
 
 
 def closed_minutes(readings: DataFrame, layout: str = "patient", length_ms: int = ARCHIVE_WINDOW_MS, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -192,7 +195,7 @@ def closed_minutes(readings: DataFrame, layout: str = "patient", length_ms: int
         readings.where(F.col(key).isNotNull())
         .withWatermark("event_time", delay)
         .groupBy(key, F.window("event_time", f"{length_ms} milliseconds"))
-        .agg(F.collect_list(ARCHIVE_ROW).alias("rows"))
+        .agg(F.collect_list(F.struct(*ARCHIVE_ROW_COLUMNS)).alias("rows"))
     )
 
 
