@@ -10,12 +10,13 @@ Layouts:
 
 ``label`` is the minute's end in UTC as ``yyyy-MM-dd_HH-mm-ss``.
 
-The primary layout is a Parquet table partitioned by ``archive_key`` and
-``label`` (copies of the key and label, so every file keeps all seven
-columns). Readings are clustered by (key, minute) once: the same shuffle
-drops re-read copies and puts each minute's rows in one task, which writes
-exactly one Snappy file per partition folder. The hot patient is spread over
-its minutes. A publish step then copies each file to its object name.
+Readings are clustered by (key, minute) with one shuffle: the same shuffle
+drops re-read copies and puts each minute's rows in one task, sorted. Each
+task then writes its minutes' Snappy Parquet objects straight to their
+object names (pyarrow inside the task; Spark does the partitioning), so no
+output-committer renames or second copy pass are paid per small file. The
+hot patient is spread over its minutes; a group never exceeds one key's
+minute.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.config import ARCHIVE_WINDOW_MS, MONITOR_BUCKET, PATIENT_BUCKET
 from vitalstream.functions.time import label_time, utc_label, utc_wall_time
-from vitalstream.sources.objects import publish_objects, sidecar_column
+from vitalstream.sources.objects import sidecar_column
 from vitalstream.sources.records import POSITION
 
 ARCHIVE_COLUMNS = ["monitor_id", "patient_id", "room", "timestamp", "ecg_signal", "lead", "sampling_rate"]
@@ -60,7 +61,8 @@ def object_name(layout: str, key: Column, label: Column) -> Column:
 
 def archive_rows(readings: DataFrame, layout: str = "patient", length_ms: int = ARCHIVE_WINDOW_MS) -> DataFrame:
     """Distinct timed readings with ``archive_key``, ``label`` and
-    ``window_end``, clustered by (archive_key, label)."""
+    ``window_end``, clustered by (archive_key, label) and sorted within each
+    partition by key, minute and arrival order."""
     key = LAYOUTS[layout]["key"]
     ms = F.unix_millis("event_time")
     end_ms = ms - F.pmod(ms, F.lit(length_ms)) + F.lit(length_ms)
@@ -71,64 +73,86 @@ def archive_rows(readings: DataFrame, layout: str = "patient", length_ms: int =
         .withColumn("label", utc_label(F.col("window_end")))
     )
     rows = rows.repartition("archive_key", "label").dropDuplicates(["archive_key", "label", *POSITION])
-    return rows.select(
-        "monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate", "archive_key", "label", "window_end"
-    )
-
-
-def write_archive_table(rows: DataFrame, table_dir: str) -> None:
-    """One Snappy Parquet file per (archive_key, label) partition folder.
-
-    Rewriting replaces the partitions being written (dynamic overwrite) and
-    leaves other minutes as they are.
-    """
-    data = rows.select(
+    rows = rows.select(
         "monitor_id",
         "patient_id",
         "room",
-        F.col("created").alias("timestamp"),
+        "created",
         "ecg_signal",
         "lead",
         F.col("sampling_rate").cast("bigint").alias("sampling_rate"),
         "archive_key",
         "label",
+        "event_time",
+        "partition",
+        "offset",
     )
-    (
-        data.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("archive_key", "label")
-        .parquet(table_dir)
-    )
+    return rows.sortWithinPartitions("archive_key", "label", "event_time", "partition", "offset")
+
+
+PUBLISHED_SCHEMA = "object_name string, archive_key string, label string, rows long, size long, md5 string, sidecar string"
+
 
+def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "patient") -> DataFrame:
+    """Write one Snappy Parquet object per (archive_key, label) group.
 
-def read_partitioned_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Data files of an archive table with their string partition values."""
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_dir)
-    finally:
-        spark.conf.set(key, before)
-    for col in ("archive_key", "label"):
-        if col not in files.columns:
-            files = files.withColumn(col, F.lit(None).cast("string")).where(F.lit(False))
-    return files.select("path", "length", "content", "archive_key", "label")
-
-
-def file_row_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        table = spark.read.parquet(table_dir)
-    finally:
-        spark.conf.set(key, before)
-    for col in ("archive_key", "label"):
-        if col not in table.columns:
-            table = table.withColumn(col, F.lit(None).cast("string")).where(F.lit(False))
-    return table.groupBy("archive_key", "label").agg(F.count(F.lit(1)).alias("rows"))
+    ``rows`` come from ``archive_rows``: clustered and sorted, so each task
+    walks its groups in order and writes every group's file straight to its
+    object name under ``objects_dir`` (plus the ``.md5`` sidecar in the
+    patient layout). Object names are deterministic, so a retried task
+    rewrites the same objects. Returns one row per object written.
+    """
+    import hashlib
+    import posixpath
+
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from vitalstream.operators.sorted_groups import complete_groups
+    from vitalstream.session import ship_python_code
+    from vitalstream.sources.objects import filesystem, put, sidecar_text
+
+    with_sidecar = LAYOUTS[layout]["sidecar"]
+    patient_layout = layout == "patient"
+    file_schema = pa.schema(
+        [
+            ("monitor_id", pa.string()),
+            ("patient_id", pa.string()),
+            ("room", pa.string()),
+            ("timestamp", pa.string()),
+            ("ecg_signal", pa.float64()),
+            ("lead", pa.string()),
+            ("sampling_rate", pa.int64()),
+        ]
+    )
+
+    def run(batches):
+        fs, base = filesystem(objects_dir)
+        out = []
+        for (key, label), g in complete_groups(batches, ["archive_key", "label"]):
+            name = f"{key}/{key}_{label}.parquet" if patient_layout else f"{key}_{label}.parquet"
+            frame = g[["monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate"]]
+            frame = frame.rename(columns={"created": "timestamp"})
+            table = pa.Table.from_pandas(frame, schema=file_schema, preserve_index=False)
+            sink = pa.BufferOutputStream()
+            pq.write_table(table, sink, compression="snappy")
+            data = sink.getvalue().to_pybytes()
+            digest = hashlib.md5(data).hexdigest()
+            put(fs, posixpath.join(base, name), data)
+            side = None
+            if with_sidecar:
+                side = sidecar_text(digest, posixpath.basename(name))
+                put(fs, posixpath.join(base, name + ".md5"), side.encode("utf-8"))
+            out.append((name, key, label, len(g), len(data), digest, side))
+            if len(out) >= 1000:
+                yield pd.DataFrame(out, columns=["object_name", "archive_key", "label", "rows", "size", "md5", "sidecar"])
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=["object_name", "archive_key", "label", "rows", "size", "md5", "sidecar"])
+
+    ship_python_code()
+    return rows.mapInPandas(run, PUBLISHED_SCHEMA)
 
 
 def manifest_rows(files: DataFrame) -> DataFrame:
@@ -172,7 +196,7 @@ def archive_manifest(readings: DataFrame, length_ms: int = ARCHIVE_WINDOW_MS) ->
 class ArchiveResult:
     files: DataFrame
     manifest: DataFrame | None
-    table_dir: str
+    published: DataFrame
     objects_dir: str
 
 
@@ -184,44 +208,32 @@ def run_archive(
     length_ms: int = ARCHIVE_WINDOW_MS,
     objects_dir: str | None = None,
 ) -> ArchiveResult:
-    """Archive timed readings: table, published objects, sidecars, manifest.
-
-    Writes ``work_dir/table`` (partitioned Parquet), ``work_dir/objects/
-    <bucket>/<object_name>`` (+ ``.md5``), ``work_dir/published`` (what was
-    published) and, for the patient layout, ``work_dir/manifest``. Returns one
-    row per data file: object_name, key, window_end, rows, md5.
+    """Archive timed readings: objects, sidecars, manifest.
+
+    Writes ``objects_dir`` (default ``work_dir/objects/<bucket>``) with one
+    object per key and minute (+ ``.md5`` in the patient layout),
+    ``work_dir/published`` (one row per object written) and, for the patient
+    layout, ``work_dir/manifest``. Writing ``published`` runs the object
+    writers exactly once; everything else reads it back. Returns one row per
+    data file: object_name, key, window_end, rows, md5.
     """
     spec = LAYOUTS[layout]
-    table_dir = f"{work_dir}/table"
     objects_dir = objects_dir or f"{work_dir}/objects/{spec['bucket']}"
-    write_archive_table(archive_rows(readings, layout, length_ms), table_dir)
-
-    files = read_partitioned_files(spark, table_dir).withColumn(
-        "object_name", object_name(layout, F.col("archive_key"), F.col("label"))
-    )
-    published = publish_objects(files.withColumn("with_sidecar", F.lit(spec["sidecar"])), objects_dir)
+    published = write_archive_objects(archive_rows(readings, layout, length_ms), objects_dir, layout)
     published.write.mode("overwrite").parquet(f"{work_dir}/published")
     published = spark.read.parquet(f"{work_dir}/published")
-
-    names = files.select("archive_key", "label", "object_name")
     manifest = None
     if layout == "patient":
-        manifest_rows(names).write.mode("overwrite").parquet(f"{work_dir}/manifest")
+        manifest_rows(published).write.mode("overwrite").parquet(f"{work_dir}/manifest")
         manifest = spark.read.parquet(f"{work_dir}/manifest")
-
-    counts = file_row_counts(spark, table_dir)
-    result = (
-        counts.join(names, ["archive_key", "label"])
-        .join(published.select("object_name", "md5"), "object_name")
-        .select(
-            "object_name",
-            F.col("archive_key").alias(spec["key"]),
-            label_time(F.col("label")).alias("window_end"),
-            "rows",
-            "md5",
-        )
+    files = published.select(
+        "object_name",
+        F.col("archive_key").alias(spec["key"]),
+        label_time(F.col("label")).alias("window_end"),
+        "rows",
+        "md5",
     )
-    return ArchiveResult(files=result, manifest=manifest, table_dir=table_dir, objects_dir=objects_dir)
+    return ArchiveResult(files=files, manifest=manifest, published=published, objects_dir=objects_dir)
 
 
 # ---------------------------------------------------------------- object listing

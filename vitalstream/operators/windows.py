@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from vitalstream.config import ALERT_WINDOW_MS, ARCHIVE_WINDOW_MS, ICU_TOPIC
 from vitalstream.functions.time import epoch_millis, utc_label
 from vitalstream.operators.decode import parse_records, timed
+from vitalstream.operators.sorted_groups import complete_groups
 from vitalstream.session import ship_python_code
 from vitalstream.sources.records import POSITION, distinct_positions, on_topics
 
@@ -159,11 +160,31 @@ def process_window(
 
     ``fn`` receives the grouping values ``(key, window_start, window_end)``
     and a pandas frame of the window's readings and returns zero or more rows
-    of ``schema``. Groups are bounded by one key's window, so they fit a task
-    even for the busiest monitor.
+    of ``schema``.
+
+    Readings are clustered by (key, window) with one shuffle and sorted within
+    each partition; a single Arrow-batched Python pass then walks the sorted
+    rows and calls ``fn`` once per window, carrying a window that straddles
+    two batches over to the next. Memory is bounded by one batch plus one
+    window, and no per-group round trip to the JVM is paid.
     """
-    w = readings.withColumn("window", window_column(time_col, length_ms)).select(
-        "*", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    ).drop("window")
+    w = with_window(readings, time_col, length_ms).withColumn(
+        "window_start", F.timestamp_millis("start")
+    ).withColumn("window_end", F.timestamp_millis("end")).drop("start", "end")
+    w = w.repartition(key, "window_start").sortWithinPartitions(key, "window_start")
+    group_cols = [key, "window_start", "window_end"]
+    out_schema = schema
+
+    def run(batches):
+        outs, size = [], 0
+        for k, g in complete_groups(batches, group_cols):
+            outs.append(fn(k, g))
+            size += len(g)
+            if size >= 10_000:
+                yield pd.concat(outs, ignore_index=True)
+                outs, size = [], 0
+        if outs:
+            yield pd.concat(outs, ignore_index=True)
+
     ship_python_code()
-    return w.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+    return w.mapInPandas(run, out_schema)

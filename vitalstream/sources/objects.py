@@ -30,7 +30,7 @@ def sidecar_column(md5_hex: Column, file_name: Column) -> Column:
     return F.concat(md5_hex, F.lit("  "), file_name, F.lit("\n"))
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     from pyarrow import fs as pafs
 
     if "://" in root:
@@ -38,7 +38,7 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-def _put(fs, path: str, data: bytes) -> None:
+def put(fs, path: str, data: bytes) -> None:
     fs.create_dir(posixpath.dirname(path), recursive=True)
     with fs.open_output_stream(path) as out:
         out.write(data)
@@ -58,17 +58,17 @@ def publish_objects(files: DataFrame, dest_root: str) -> DataFrame:
     """
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(dest_root)
+        fs, base = filesystem(dest_root)
         for pdf in batches:
             out = []
             for content, name, with_sidecar in zip(pdf["content"], pdf["object_name"], pdf["with_sidecar"]):
                 data = bytes(content)
                 digest = hashlib.md5(data).hexdigest()
-                _put(fs, posixpath.join(base, name), data)
+                put(fs, posixpath.join(base, name), data)
                 side = None
                 if with_sidecar:
                     side = sidecar_text(digest, posixpath.basename(name))
-                    _put(fs, posixpath.join(base, name + ".md5"), side.encode("utf-8"))
+                    put(fs, posixpath.join(base, name + ".md5"), side.encode("utf-8"))
                 out.append((name, len(data), digest, side))
             yield pd.DataFrame(out, columns=["object_name", "size", "md5", "sidecar"])
 
@@ -83,12 +83,12 @@ def write_texts(texts: DataFrame, dest_root: str) -> DataFrame:
     """
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(dest_root)
+        fs, base = filesystem(dest_root)
         for pdf in batches:
             out = []
             for name, text in zip(pdf["object_name"], pdf["text"]):
                 data = text.encode("utf-8")
-                _put(fs, posixpath.join(base, name), data)
+                put(fs, posixpath.join(base, name), data)
                 out.append((name, len(data)))
             yield pd.DataFrame(out, columns=["object_name", "size"])
 

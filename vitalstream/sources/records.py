@@ -36,7 +36,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, name: str = "ecg_records") -> DataFrame:
     """Records of a topic store table, as a batch DataFrame."""
-    return read_table(spark, folder, name).select(*[f.name for f in RECORD_SCHEMA.fields])
+    return spread_small_input(read_table(spark, folder, name).select(*[f.name for f in RECORD_SCHEMA.fields]))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer splits than the session has cores.
+
+    Parquet splits by row group, so a small table in one row group is read
+    by one task and its JSON decoding would run on one core. Such an input
+    is round-robin repartitioned to the default parallelism; a large input
+    (many files and row groups) already has enough splits and is returned
+    unchanged, so no extra shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_records(
