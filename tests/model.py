@@ -158,11 +158,9 @@ def decode(value):
     return out
 
 
-def readings(folder, topics=None, all_positions=False):
-    """Decoded readings with event_ms; copies kept unless deduplicated."""
+def readings(folder, topics=None):
+    """Decoded readings with event_ms; re-read copies kept."""
     rows = table(folder, "ecg_records")
-    if not all_positions:
-        pass
     out = []
     for r in rows:
         if topics is not None and r["topic"] not in topics:

@@ -4,7 +4,7 @@ from collections import Counter
 
 from tests import model
 from tests.helpers import envelope, reading, records
-from vitalstream.plans import alert_storage, archiving, streams, validating
+from vitalstream.plans import archiving, streams, validating
 from vitalstream.sources.records import RECORD_SCHEMA
 from vitalstream.streaming import jobs
 

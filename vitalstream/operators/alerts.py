@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.config import ALERT_TYPE, ALERT_WINDOW_MS, ICU_TOPIC, ROOM_TOPICS, SPIKE_THRESHOLD
-from vitalstream.operators.decode import parse_records, timed
-from vitalstream.operators.windows import ARRIVAL_ORDER, topic_readings, window_max, window_stats
+from vitalstream.config import ALERT_TYPE, ALERT_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
+from vitalstream.operators.decode import parse_records
+from vitalstream.operators.windows import ARRIVAL_ORDER, topic_readings, window_stats
 from vitalstream.sources.records import on_topics
 
 ALERT_COLUMNS = ["monitor_id", "patient_id", "room", "alert_type", "max_ecg_signal", "start", "end"]
@@ -72,10 +72,6 @@ def spike_alerts(records: DataFrame, threshold: float = SPIKE_THRESHOLD, peak: s
     return alerts_from_readings(topic_readings(records, topics), threshold, peak, order=order)
 
 
-def spike_alerts_all_rooms(records: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
-    return spike_alerts(records, threshold, topics=ROOM_TOPICS)
-
-
 def spike_alerts_record_time(records: DataFrame, threshold: float = SPIKE_THRESHOLD, topics=ICU_TOPIC) -> DataFrame:
     """Spike alerts windowed on broker append time instead of created text.
 
@@ -87,10 +83,6 @@ def spike_alerts_record_time(records: DataFrame, threshold: float = SPIKE_THRESH
     return alerts_from_readings(readings, threshold, order=("event_time", "partition", "offset"))
 
 
-def filtered_windows(records: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFrame:
-    return spike_filter(window_max(records), threshold)
-
-
 def alert_json(alerts: DataFrame) -> DataFrame:
     """Alerts in the legacy JSON layout read by alert-topic consumers.
 
@@ -109,7 +101,3 @@ def alert_json(alerts: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return alerts.select("monitor_id", "start", value.alias("value"))
-
-
-def timed_readings(records: DataFrame) -> DataFrame:
-    return timed(parse_records(records))

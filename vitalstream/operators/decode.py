@@ -36,8 +36,6 @@ READING_COLUMNS = [
     "event_time",
 ]
 
-STRING_FIELDS = ("monitor_id", "patient_id", "room", "created", "lead")
-
 # A decimal number in text form, as the signal may be sent: "0.6964", "-2.5e0".
 DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # An integer in text form, as the sampling rate may be sent: "500".

@@ -1,16 +1,13 @@
 """Object-store style output written by executors.
 
-Spark names its own part files, so the archive's exact object names are
-produced by a publish step: the partitioned Parquet table is read back with
-the ``binaryFile`` source and every executor copies its files to their object
-names and writes the MD5 sidecars next to them. File systems are reached with
+Tasks that hold a clustered group write its object straight to the final
+name (and an MD5 sidecar beside it). File systems are reached with
 ``pyarrow.fs`` (local, HDFS, S3, GCS URIs), so no byte passes through the
 Spark driver.
 """
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Iterator
 
@@ -44,38 +41,6 @@ def put(fs, path: str, data: bytes) -> None:
         out.write(data)
 
 
-PUBLISHED_SCHEMA = "object_name string, size long, md5 string, sidecar string"
-
-
-def publish_objects(files: DataFrame, dest_root: str) -> DataFrame:
-    """Copy file contents to ``dest_root/<object_name>``.
-
-    ``files`` has ``content`` (binary), ``object_name`` and ``with_sidecar``
-    (boolean). Each executor writes its own rows; a sidecar
-    ``<object_name>.md5`` is written beside every object that asks for one.
-    Rewriting an object name replaces it. Errors fail the task and the job.
-    Returns one row per object written with its size and MD5.
-    """
-
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = filesystem(dest_root)
-        for pdf in batches:
-            out = []
-            for content, name, with_sidecar in zip(pdf["content"], pdf["object_name"], pdf["with_sidecar"]):
-                data = bytes(content)
-                digest = hashlib.md5(data).hexdigest()
-                put(fs, posixpath.join(base, name), data)
-                side = None
-                if with_sidecar:
-                    side = sidecar_text(digest, posixpath.basename(name))
-                    put(fs, posixpath.join(base, name + ".md5"), side.encode("utf-8"))
-                out.append((name, len(data), digest, side))
-            yield pd.DataFrame(out, columns=["object_name", "size", "md5", "sidecar"])
-
-    ship_python_code()
-    return files.select("content", "object_name", "with_sidecar").mapInPandas(write_partition, PUBLISHED_SCHEMA)
-
-
 def write_texts(texts: DataFrame, dest_root: str) -> DataFrame:
     """Write ``text`` (string) to ``dest_root/<object_name>`` from executors.
 
@@ -94,14 +59,3 @@ def write_texts(texts: DataFrame, dest_root: str) -> DataFrame:
 
     ship_python_code()
     return texts.select("object_name", "text").mapInPandas(write_partition, "object_name string, size long")
-
-
-def read_files(spark, path: str, glob: str = "*.parquet") -> DataFrame:
-    """Files under ``path`` (recursively) as (path, length, content)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "length", "content")
-    )

@@ -14,7 +14,6 @@ an already-closed window are dropped and counted (Spark's
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -119,7 +118,6 @@ def windowed_alerts(
 
 
 ALERT_SCHEMA = "monitor_id string, patient_id string, room string, alert_type string, max_ecg_signal double, start long, end long"
-REJECT_SCHEMA = "topic string, partition int, offset long, value binary, reason string"
 
 
 def start_spike_alerts(records: DataFrame, work_dir: str, topics=ICU_TOPIC, threshold: float = SPIKE_THRESHOLD, once: bool = True) -> list[StreamingQuery]:
@@ -294,7 +292,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def metrics_json(run: StreamRun) -> str:
-    return json.dumps({"batches": run.batches, "input_rows": run.input_rows, "late_rows": run.late_rows})
