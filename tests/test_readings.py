@@ -177,3 +177,20 @@ def test_alert_json_layout(spark, sf001):
         assert list(obj) == ["monitor_id", "alert_type", "max_ecg_sinal", "room", "start", "end"]
         assert obj["monitor_id"] == r.monitor_id and obj["start"] == r.start
         assert obj["alert_type"] == "VOLTAGE_SPIKE"
+
+
+def test_two_pass_alerts_equal_single_pass_either_join(spark, sf001, scratch_dir):
+    from vitalstream.plans.alert_job import alerts_in_two_passes, stage_decoded
+    from vitalstream.sources.records import on_topics, read_records
+
+    staged, _ = stage_decoded(on_topics(read_records(spark, sf001), "ICU_room"), f"{scratch_dir}/staged")
+    want = model.spike_alerts(sf001)
+    broadcast = {tuple(r) for r in alerts_in_two_passes(spark, staged, f"{scratch_dir}/a").collect()}
+    shuffled = {tuple(r) for r in alerts_in_two_passes(spark, staged, f"{scratch_dir}/b", broadcast_rows=0).collect()}
+    assert broadcast == shuffled == want
+
+
+def test_process_window_summaries(spark, sf001):
+    got = {(r.monitor_id, model.ms(r.window_start)): (r.readings, r.spikes) for r in readings.process_window(spark, sf001).collect()}
+    want = {(m, s): (n, None) for (m, s, e, mx, n) in model.window_max(sf001)}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}

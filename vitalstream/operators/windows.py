@@ -156,7 +156,7 @@ def process_window(
 
     ``fn`` receives the grouping values ``(key, window_start, window_end)``
     and a pandas frame of the window's readings and returns zero or more rows
-    of ``schema``.
+    of ``schema``: a pandas frame, a dict (one row) or a list of dicts.
 
     Readings are clustered by (key, window) with one shuffle and sorted within
     each partition; a single Arrow-batched Python pass then walks the sorted
@@ -171,16 +171,27 @@ def process_window(
     group_cols = [key, "window_start", "window_end"]
     out_schema = schema
 
+    def as_frame(frames: list, records: list) -> pd.DataFrame:
+        if records:
+            frames = frames + [pd.DataFrame.from_records(records)]
+        return pd.concat(frames, ignore_index=True)
+
     def run(batches):
-        outs, size = [], 0
+        frames, records, size = [], [], 0
         for k, g in complete_groups(batches, group_cols):
-            outs.append(fn(k, g))
+            result = fn(k, g)
+            if isinstance(result, dict):
+                records.append(result)
+            elif isinstance(result, list):
+                records.extend(result)
+            else:
+                frames.append(result)
             size += len(g)
             if size >= 10_000:
-                yield pd.concat(outs, ignore_index=True)
-                outs, size = [], 0
-        if outs:
-            yield pd.concat(outs, ignore_index=True)
+                yield as_frame(frames, records)
+                frames, records, size = [], [], 0
+        if frames or records:
+            yield as_frame(frames, records)
 
     ship_python_code()
     return w.mapInPandas(run, out_schema)

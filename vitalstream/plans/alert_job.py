@@ -1,7 +1,8 @@
 """The spike-alert batch job.
 
 reading records -> decode once -> staged table (readings | rejects)
-                -> alerts per monitor and 10-second window
+                -> window max/min (hash aggregate) -> alerting windows
+                -> first reading of alerting windows only (size-checked broadcast)
                 -> alert table + legacy JSON records on the alert topic
 
 Decoding (JSON parsing) is the costly step, so it runs once per record and
@@ -17,9 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.config import ALERT_TOPIC, ICU_TOPIC, SPIKE_THRESHOLD
-from vitalstream.operators.alerts import alert_json, alerts_from_readings
+from vitalstream.config import ALERT_TOPIC, ALERT_TYPE, ALERT_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
+from vitalstream.operators.alerts import alert_json, peak_column
 from vitalstream.operators.decode import READING_COLUMNS, parse_records, reject_reason
+from vitalstream.operators.windows import ARRIVAL_ORDER, with_window
 from vitalstream.sources.records import POSITION, distinct_positions, on_topics
 from vitalstream.sources.topics import stable_batch_id, write_topic_batch
 
@@ -53,6 +55,54 @@ def stage_decoded(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return readings, rejects
 
 
+# Largest number of alerting windows whose keys are broadcast to pick first
+# readings; beyond it the readings are joined with a shuffle instead.
+BROADCAST_WINDOWS = 2_000_000
+
+
+def alerts_in_two_passes(
+    spark: SparkSession,
+    readings: DataFrame,
+    work_dir: str,
+    threshold: float = SPIKE_THRESHOLD,
+    peak: str = "max",
+    length_ms: int = ALERT_WINDOW_MS,
+    broadcast_rows: int = BROADCAST_WINDOWS,
+) -> DataFrame:
+    """Alerts from staged readings, keeping the big aggregate hash-based.
+
+    Pass 1 aggregates max and min per (monitor, window) with fixed-width
+    buffers (HashAggregate with map-side partial aggregation) and writes the
+    windows that alert. Pass 2 picks each alerting window's first reading
+    from only the readings of those windows: their keys are broadcast when
+    the written count is at most ``broadcast_rows``, otherwise the readings
+    are joined with a shuffle. ``min_by`` then runs on a small input.
+    """
+    w = with_window(readings, "event_time", length_ms)
+    stats = w.groupBy("monitor_id", "start", "end").agg(
+        F.max("ecg_signal").alias("max_ecg_signal"), F.min("ecg_signal").alias("min_ecg_signal")
+    )
+    value = peak_column(peak)
+    alerting = stats.where(F.abs(value) > F.lit(threshold)).select("monitor_id", "start", "end", value.alias("max_ecg_signal"))
+    alerting.write.mode("overwrite").parquet(f"{work_dir}/alert_windows")
+    alerting = spark.read.parquet(f"{work_dir}/alert_windows")
+    keys = alerting.select("monitor_id", "start")
+    if alerting.count() <= broadcast_rows:
+        keys = F.broadcast(keys)
+    first = F.min_by(F.struct("patient_id", "room"), F.struct(*ARRIVAL_ORDER))
+    firsts = w.join(keys, ["monitor_id", "start"], "left_semi").groupBy("monitor_id", "start").agg(first.alias("first"))
+    joined = alerting.join(firsts, ["monitor_id", "start"])
+    return joined.select(
+        "monitor_id",
+        F.col("first.patient_id").alias("patient_id"),
+        F.col("first.room").alias("room"),
+        F.lit(ALERT_TYPE).alias("alert_type"),
+        "max_ecg_signal",
+        "start",
+        "end",
+    )
+
+
 @dataclass
 class AlertJobResult:
     alerts: DataFrame
@@ -78,7 +128,7 @@ def run_spike_alert_job(
     them again.
     """
     readings, rejects = stage_decoded(on_topics(records, topics), f"{work_dir}/staged")
-    alerts = alerts_from_readings(readings, threshold, peak)
+    alerts = alerts_in_two_passes(spark, readings, work_dir, threshold, peak)
     alerts.write.mode("overwrite").parquet(f"{work_dir}/alerts")
     alerts = spark.read.parquet(f"{work_dir}/alerts")
     batch = batch_id or stable_batch_id("spike_alerts", topics, threshold, peak)

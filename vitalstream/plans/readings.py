@@ -111,21 +111,19 @@ def stream_idle_input(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("monitor_id", "last_start", closed.alias("closed"))
 
 
-def window_summary(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def window_summary(key, pdf: pd.DataFrame) -> dict:
     """Example window function: count, mean, peak-to-peak and spike count."""
     monitor_id, start, end = key
-    s = pdf["ecg_signal"]
-    return pd.DataFrame(
-        {
-            "monitor_id": [monitor_id],
-            "window_start": [start],
-            "window_end": [end],
-            "readings": [len(pdf)],
-            "mean_signal": [float(s.mean())],
-            "peak_to_peak": [float(s.max() - s.min())],
-            "spikes": [int((s.abs() > SPIKE_THRESHOLD).sum())],
-        }
-    )
+    s = pdf["ecg_signal"].to_numpy()
+    return {
+        "monitor_id": monitor_id,
+        "window_start": start,
+        "window_end": end,
+        "readings": len(s),
+        "mean_signal": float(s.mean()),
+        "peak_to_peak": float(s.max() - s.min()),
+        "spikes": int((abs(s) > SPIKE_THRESHOLD).sum()),
+    }
 
 
 WINDOW_SUMMARY_SCHEMA = (
