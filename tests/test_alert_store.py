@@ -59,3 +59,15 @@ def test_alert_envelope_payload_round_trip(spark, sf001):
 def test_jdbc_table_shape(spark, scratch_dir):
     t = SqlTable(spark, "alert_shape_check", location=f"{scratch_dir}/shape").ensure()
     assert t.read().columns == alert_store.ALERT_COLUMNS
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_reconcile_lists_stored_rows_that_differ(spark, folder):
+    latest = model.latest_alerts(folder)
+    want = Counter()
+    for s in model.stored(folder):
+        t = latest.get((s[0], s[5]))
+        if t is not None and (s[4] != t[4] or s[1] != t[1] or s[2] != t[2] or s[6] != t[6]):
+            want[s] += 1
+    got = Counter(tuple(r)[:7] for r in alert_storage.alert_table_reconcile(spark, folder).collect())
+    assert got == want

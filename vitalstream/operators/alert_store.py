@@ -104,3 +104,27 @@ def merged_table(alerts: DataFrame, stored: DataFrame) -> DataFrame:
     latest = latest_per_window(alerts).select(*ALERT_COLUMNS)
     kept = stored.join(latest.select(*KEY), KEY, "left_anti").select(*ALERT_COLUMNS)
     return kept.unionByName(latest)
+
+
+def reconcile(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored rows that disagree with the alert topic's latest record of
+    their window: a different maximum, patient, room or end. One row per
+    stored row that differs (repeats included), beside the topic's values.
+    """
+    latest = latest_per_window(alerts).select(
+        *KEY,
+        F.col("patient_id").alias("topic_patient_id"),
+        F.col("room").alias("topic_room"),
+        F.col("max_ecg_signal").alias("topic_max_ecg_signal"),
+        F.col("end").alias("topic_end"),
+    )
+    joined = stored.select(*ALERT_COLUMNS).join(latest, KEY)
+    differs = (
+        ~F.col("max_ecg_signal").eqNullSafe(F.col("topic_max_ecg_signal"))
+        | ~F.col("patient_id").eqNullSafe(F.col("topic_patient_id"))
+        | ~F.col("room").eqNullSafe(F.col("topic_room"))
+        | ~F.col("end").eqNullSafe(F.col("topic_end"))
+    )
+    return joined.where(differs).select(
+        *ALERT_COLUMNS, "topic_patient_id", "topic_room", "topic_max_ecg_signal", "topic_end"
+    )

@@ -80,3 +80,9 @@ def alert_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = seeded_alert_table(spark, read_table(spark, folder, "stored_alerts"), f"{work}/{ALERT_TABLE}")
     table.replace(alert_store.merged_table(_alerts(spark, folder), table.read()))
     return table.read()
+
+
+def alert_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alert rows whose window has a different latest record on the
+    alert topic, for review before an upsert replaces them."""
+    return alert_store.reconcile(_alerts(spark, folder), read_table(spark, folder, "stored_alerts"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Specification SQL (DuckDB dialect) stating what some jobs return.
 
 Each constant is a query over the input tables registered as views under
 their table names. Tests run them with DuckDB and compare the results with
