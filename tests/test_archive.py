@@ -100,3 +100,16 @@ def test_minute_labels(spark):
 def test_monitor_layout_names(spark, sf0001):
     files = archiving.archive_by_monitor(spark, sf0001).collect()
     assert files and all("/" not in f.object_name and f.object_name.startswith(f.monitor_id + "_") for f in files)
+
+
+def test_labels_ignore_session_zone(spark):
+    # Readings made up for the test, labelled with a session zone other than UTC.
+    values = [envelope(reading(1, 0.7)), envelope(reading(59, 0.7))]
+    recs = records(spark, values)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        names = sorted(r.object_name for r in archive.archive_manifest(decode.timed(decode.parse_records(recs))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert names[0] == "P0001/P0001_2024-01-01_00-01-00.parquet"

@@ -81,3 +81,36 @@ def test_resume_matches_single_run(spark, sf001):
     single = {tuple(r) for r in streams.spike_alerts_stream(spark, sf001).collect()}
     # Rows a restart could drop as late are bounded by the rows that arrive late.
     assert single - resumed == set() or len(single ^ resumed) <= len(model.late_readings(sf001))
+
+
+def _forget_commits(checkpoint):
+    """Remove the commit markers so the next start re-runs committed batches,
+    as after a crash between a sink write and its commit."""
+    import os
+
+    commits = os.path.join(checkpoint, "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_emit_nothing_twice(spark, sf001, scratch_dir):
+    from vitalstream.plans.alert_storage import seeded_alert_table
+    from vitalstream.sources.records import read_table, stream_records
+
+    work = f"{scratch_dir}/alerts"
+    jobs.run_until_consumed(jobs.start_spike_alerts(stream_records(spark, sf001), work))
+    first = sorted(tuple(r) for r in jobs.read_batches(spark, f"{work}/alerts", jobs.ALERT_SCHEMA).collect())
+    _forget_commits(f"{work}/checkpoints/alerts")
+    jobs.run_until_consumed(jobs.start_spike_alerts(stream_records(spark, sf001), work))
+    again = sorted(tuple(r) for r in jobs.read_batches(spark, f"{work}/alerts", jobs.ALERT_SCHEMA).collect())
+    assert again == first
+    topic = spark.read.parquet(f"{work}/topics").count()
+    assert topic == len(first)
+
+    land = f"{scratch_dir}/land"
+    table = seeded_alert_table(spark, read_table(spark, sf001, "stored_alerts"), f"{land}/t")
+    jobs.run_until_consumed(jobs.start_alert_landing(stream_records(spark, sf001, "alert_records"), table, land))
+    stored_once = Counter(tuple(r) for r in table.read().collect())
+    _forget_commits(f"{land}/checkpoints/alert_table")
+    jobs.run_until_consumed(jobs.start_alert_landing(stream_records(spark, sf001, "alert_records"), table, land))
+    assert Counter(tuple(r) for r in table.read().collect()) == stored_once

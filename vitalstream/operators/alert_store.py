@@ -33,10 +33,14 @@ def _number(v: Column, to: str) -> Column:
 
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Typed alert rows, one per distinct record position whose value is one
-    JSON object in a known layout; replays stay separate rows."""
+    JSON object in a known layout; replays stay separate rows.
+
+    Re-read copies of a position are identical, so they are dropped after
+    decoding, when a shuffle carries narrow typed rows instead of raw bytes.
+    """
     text = F.col("value").cast("string")
     wrapped, digest = strict_json_parts(F.col("_text"))
-    st = distinct_positions(records).select(*POSITION, "timestamp", text.alias("_text"), F.col("value"))
+    st = records.select(*POSITION, "timestamp", text.alias("_text"), F.col("value"))
     st = st.select(
         *POSITION,
         "timestamp",
@@ -70,8 +74,8 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     st = st.select(*POSITION, "timestamp", "_layout", src.alias("_o"))
     o = F.col("_o")
     legacy = F.col("_layout") == "legacy"
-    return st.select(
-        *POSITION[1:],
+    decoded = st.select(
+        *POSITION,
         "timestamp",
         as_text(member(o, "$.monitor_id")).alias("monitor_id"),
         F.when(legacy, as_text(member(o, "$.room"))).otherwise(as_text(member(o, "$.patient_id"))).alias("patient_id"),
@@ -83,6 +87,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         _number(member(o, "$.start"), "bigint").alias("start"),
         _number(member(o, "$.end"), "bigint").alias("end"),
     )
+    return distinct_positions(decoded).drop("topic")
 
 
 def latest_per_window(alerts: DataFrame) -> DataFrame:
