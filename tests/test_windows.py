@@ -105,3 +105,22 @@ def test_lake_discovers_partitions_added_later(spark, sf0001):
     after = spark.table("archived_readings")
     assert after.count() > before
     assert after.where("archive_key = 'PXNEW'").count() == after.count() - before
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_archive_projection_and_manifest(spark, folder):
+    from collections import Counter
+
+    got = Counter(tuple(r) for r in readings.archive_projection(spark, folder).collect())
+    want = Counter(
+        (r["monitor_id"], r["patient_id"], r["room"], r["created"], r["ecg_signal"], r["lead"], r["sampling_rate"])
+        for r in model.distinct(model.readings(folder, ("ICU_room",)))
+    )
+    assert got == want
+    manifest = {tuple(r) for r in archiving.archive_manifest(spark, folder).collect()}
+    files = {(r["patient_id"], label_of(r["event_ms"] - r["event_ms"] % 60000 + 60000)) for r in icu_timed(folder) if r["patient_id"] is not None}
+    want_m = set()
+    for p, lab in files:
+        name = f"{p}/{p}_{lab}.parquet"
+        want_m |= {(name, p, lab, "ecg_signal"), (name + ".md5", p, lab, "ecg_checksum")}
+    assert manifest == want_m
