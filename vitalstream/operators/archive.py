@@ -72,7 +72,6 @@ def archive_rows(readings: DataFrame, layout: str = "patient", length_ms: int =
         .withColumn("archive_key", F.col(key))
         .withColumn("label", utc_label(F.col("window_end")))
     )
-    rows = rows.repartition("archive_key", "label").dropDuplicates(["archive_key", "label", *POSITION])
     rows = rows.select(
         "monitor_id",
         "patient_id",
@@ -84,9 +83,11 @@ def archive_rows(readings: DataFrame, layout: str = "patient", length_ms: int =
         "archive_key",
         "label",
         "event_time",
-        "partition",
-        "offset",
+        *POSITION,
     )
+    # Copies of a position are identical rows; the clustering shuffle by
+    # (archive_key, label) also serves the de-duplication.
+    rows = rows.repartition("archive_key", "label").distinct()
     return rows.sortWithinPartitions("archive_key", "label", "event_time", "partition", "offset")
 
 

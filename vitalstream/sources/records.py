@@ -95,8 +95,16 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str | list
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:
-    """One row per record position; re-read copies of a position are identical."""
-    return records.dropDuplicates(POSITION)
+    """One row per record position.
+
+    Re-read copies of a position are identical records, and every column
+    passed here is the record itself or computed from it, so copies are
+    identical rows: ``distinct()`` keeps one of each. It plans a hash
+    aggregate keyed by the columns (map-side partial de-duplication), where
+    dropping duplicates on the position alone would carry the other columns
+    in sort-based ``first()`` buffers.
+    """
+    return records.distinct()
 
 
 def on_topics(records: DataFrame, topics: str | tuple[str, ...] | list[str]) -> DataFrame:
