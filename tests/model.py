@@ -102,7 +102,7 @@ def event_ms(created):
         return w
     if re.fullmatch(r"[0-9]+", created):
         n = int(created)
-        return n if n < 2**62 else None
+        return n if n <= 253402300799999 else None
     return None
 
 

@@ -134,6 +134,8 @@ def test_decode_tolerant_conversions(spark):
         None,
         envelope(reading(8, 0.7, created="1704067208000")),
         envelope(reading(9, 0.7, created="2024-01-01T00:00:09Z")),
+        envelope(reading(10, 0.7, created="9223372036854775807")),
+        envelope(reading(11, 0.7, created="99999999999999999999")),
     ]
     got = {r.offset: r for r in decode.decode_readings(records(spark, values)).collect()}
     assert got[0].ecg_signal == 1.5
@@ -144,6 +146,7 @@ def test_decode_tolerant_conversions(spark):
     assert 7 not in got and 8 not in got and 9 not in got
     assert got[10].event_time == dt.datetime(2024, 1, 1, 0, 0, 8)
     assert got[11].event_time is None
+    assert got[12].event_time is None and got[13].event_time is None
     rej = {r.offset: r.reason for r in decode.reading_rejects(records(spark, values)).collect()}
     assert rej[9] == decode.REASON_NULL_VALUE and rej[8] == decode.REASON_UTF8 and rej[7] == decode.REASON_JSON
     assert rej[11] == decode.REASON_TIME

@@ -18,12 +18,21 @@ def utc_wall_time(text: Column, pattern: str = CREATED_PATTERN, fmt: str = "yyyy
     return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), parsed)
 
 
+# Largest epoch milliseconds a timestamp holds (9999-12-31 23:59:59.999 UTC).
+MAX_EPOCH_MILLIS = 253402300799999
+
+
 def event_time_from_created(created: Column | str) -> Column:
     """Event time of a reading: ``yyyy-MM-dd HH:mm:ss`` read in UTC, or an
-    all-digit text taken as epoch milliseconds, else null."""
+    all-digit text taken as epoch milliseconds, else null.
+
+    Digit texts beyond the timestamp range give null instead of overflowing.
+    """
     created = F.col(created) if isinstance(created, str) else created
-    millis = F.timestamp_millis(created.try_cast("bigint"))
-    return F.coalesce(utc_wall_time(created), F.when(created.rlike(r"^[0-9]+$"), millis))
+    ms = created.try_cast("bigint")
+    in_range = created.rlike(r"^[0-9]+$") & (F.length(created) <= 15) & (ms <= F.lit(MAX_EPOCH_MILLIS))
+    millis = F.when(F.coalesce(in_range, F.lit(False)), F.timestamp_millis(ms))
+    return F.coalesce(utc_wall_time(created), millis)
 
 
 def epoch_millis(ts: Column | str) -> Column:
