@@ -76,11 +76,15 @@ def test_archive_stream_equals_batch_on_closed_minutes(spark, sf0001):
     assert {(n, rows) for n, rows, _ in stream} == closed
 
 
-def test_resume_matches_single_run(spark, sf001):
-    resumed = {tuple(r)[:7] for r in streams.stream_resume(spark, sf001).collect()}
+def test_resume_emits_each_window_once(spark, sf001):
+    resumed = [tuple(r)[:7] for r in streams.stream_resume(spark, sf001).collect()]
+    keys = [(a[0], a[5]) for a in resumed]
+    assert len(keys) == len(set(keys))
     single = {tuple(r) for r in streams.spike_alerts_stream(spark, sf001).collect()}
-    # Rows a restart could drop as late are bounded by the rows that arrive late.
-    assert single - resumed == set() or len(single ^ resumed) <= len(model.late_readings(sf001))
+    # Splitting the input can only change windows touched by late readings.
+    late_windows = {(r[3], r[5]) for r in model.late_readings(sf001)}
+    differ = {(a[0], a[5]) for a in set(resumed) ^ single}
+    assert differ <= late_windows
 
 
 def _forget_commits(checkpoint):
