@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
-from collections import Counter
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +27,8 @@ def envelope(payload: dict, fields=None, schema_type="struct") -> bytes:
 
 
 def reading(seconds: int, signal, monitor="monitor_1", patient="P0001", room="ICU", **extra) -> dict:
-    base = 1704067200  # 2024-01-01 00:00:00 UTC
-    import datetime as dt
-
+    """A reading payload ``seconds`` after 2024-01-01 00:00:00 UTC (made up for the test)."""
+    base = 1704067200
     created = dt.datetime.fromtimestamp(base + seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     p = {
         "monitor_id": monitor,
@@ -46,24 +45,13 @@ def reading(seconds: int, signal, monitor="monitor_1", patient="P0001", room="IC
 
 def records(spark, values, topic="ICU_room", start_offset=0) -> DataFrame:
     """Topic records (topic, partition, offset, timestamp, value) from values."""
-    import datetime as dt
-
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [
-        (topic, 0, start_offset + i, t0 + dt.timedelta(seconds=i), v if v is None or isinstance(v, bytes) else v)
-        for i, v in enumerate(values)
-    ]
+    rows = [(topic, 0, start_offset + i, t0 + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
 def norm(v):
+    """NaN compares equal to NaN once normalised."""
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if hasattr(v, "isoformat"):
-        return v
     return v
-
-
-def rows_counter(df: DataFrame, cols=None) -> Counter:
-    cols = cols or df.columns
-    return Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
