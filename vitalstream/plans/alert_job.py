@@ -23,7 +23,7 @@ from vitalstream.operators.alerts import alert_json, peak_column
 from vitalstream.operators.decode import READING_COLUMNS, parse_records, reject_reason
 from vitalstream.operators.windows import ARRIVAL_ORDER, with_window
 from vitalstream.sources.records import POSITION, distinct_positions, on_topics
-from vitalstream.sources.topics import stable_batch_id, write_topic_batch
+from vitalstream.sources.topics import read_topic, stable_batch_id, write_kafka, write_topic_batch
 
 READING = "reading"
 REJECT = "reject"
@@ -118,6 +118,7 @@ def run_spike_alert_job(
     threshold: float = SPIKE_THRESHOLD,
     peak: str = "max",
     batch_id: str | None = None,
+    kafka_servers: str | None = None,
 ) -> AlertJobResult:
     """Run the batch spike-alert job over ``records`` into ``work_dir``.
 
@@ -125,7 +126,8 @@ def run_spike_alert_job(
     ``work_dir/alerts`` (typed alerts) and appends the legacy JSON of every
     alert to ``ALERT_TOPIC`` in the topic store ``work_dir/topics``. A rerun
     with the same ``batch_id`` replaces its own records instead of adding
-    them again.
+    them again. With ``kafka_servers`` the same records are also appended to
+    the Kafka topic (needs the spark-sql-kafka package).
     """
     readings, rejects = stage_decoded(on_topics(records, topics), f"{work_dir}/staged")
     alerts = alerts_in_two_passes(spark, readings, work_dir, threshold, peak)
@@ -134,4 +136,6 @@ def run_spike_alert_job(
     batch = batch_id or stable_batch_id("spike_alerts", topics, threshold, peak)
     store = f"{work_dir}/topics"
     write_topic_batch(alert_json(alerts), store, ALERT_TOPIC, batch)
+    if kafka_servers:
+        write_kafka(read_topic(spark, store, ALERT_TOPIC).select("value"), kafka_servers, ALERT_TOPIC)
     return AlertJobResult(alerts=alerts, rejects=rejects, alert_topic_store=store)

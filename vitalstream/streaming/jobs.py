@@ -28,7 +28,7 @@ from vitalstream.operators.decode import parse_records, rejects, timed
 from vitalstream.operators.windows import ARRIVAL_ORDER
 from vitalstream.sources.records import POSITION, on_topics
 from vitalstream.sources.sql_tables import SqlTable
-from vitalstream.sources.topics import write_topic_batch
+from vitalstream.sources.topics import write_kafka, write_topic_batch
 
 WATERMARK_DELAY = "0 seconds"
 # How long a re-read copy of a record may trail the original (broker time)
@@ -120,12 +120,22 @@ def windowed_alerts(
 ALERT_SCHEMA = "monitor_id string, patient_id string, room string, alert_type string, max_ecg_signal double, start long, end long"
 
 
-def start_spike_alerts(records: DataFrame, work_dir: str, topics=ICU_TOPIC, threshold: float = SPIKE_THRESHOLD, once: bool = True) -> list[StreamingQuery]:
+def start_spike_alerts(
+    records: DataFrame,
+    work_dir: str,
+    topics=ICU_TOPIC,
+    threshold: float = SPIKE_THRESHOLD,
+    once: bool = True,
+    kafka_servers: str | None = None,
+) -> list[StreamingQuery]:
     """Start the alert stream and its quarantine stream.
 
     Alerts go to ``work_dir/alerts`` and, as legacy JSON, to the alert topic
-    in ``work_dir/topics``; undecodable records to ``work_dir/rejects``. Each
-    stream has its own checkpoint under ``work_dir/checkpoints``.
+    in ``work_dir/topics`` (and to Kafka when ``kafka_servers`` is given);
+    undecodable records to ``work_dir/rejects``. Each stream has its own
+    checkpoint under ``work_dir/checkpoints``. The Kafka sink is
+    at-least-once: a replayed batch is rewritten in the topic store but may
+    be sent to Kafka again.
     """
     parsed = parse_records(on_topics(records, topics))
     alerts = windowed_alerts(timed(parsed), threshold)
@@ -134,6 +144,8 @@ def start_spike_alerts(records: DataFrame, work_dir: str, topics=ICU_TOPIC, thre
         _write_batch(batch, f"{work_dir}/alerts", batch_id)
         written = batch.sparkSession.read.parquet(f"{work_dir}/alerts/batch_id={batch_id}")
         write_topic_batch(alert_json(written), f"{work_dir}/topics", ALERT_TOPIC, f"stream-{batch_id}")
+        if kafka_servers:
+            write_kafka(alert_json(written).select("value"), kafka_servers, ALERT_TOPIC)
 
     def sink_rejects(batch: DataFrame, batch_id: int) -> None:
         _write_batch(rejects(batch), f"{work_dir}/rejects", batch_id)
