@@ -197,3 +197,18 @@ def test_process_window_summaries(spark, sf001):
     got = {(r.monitor_id, model.ms(r.window_start)): (r.readings, r.spikes) for r in readings.process_window(spark, sf001).collect()}
     want = {(m, s): (n, None) for (m, s, e, mx, n) in model.window_max(sf001)}
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+
+
+def test_alert_topic_sink_records(spark, sf001):
+    import json
+
+    rows = alerting.alert_topic_sink(spark, sf001).collect()
+    assert {r.topic for r in rows} == {"ecg_signal_alert"}
+    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in rows)
+    want = sorted(
+        json.dumps(
+            {"monitor_id": m, "alert_type": t, "max_ecg_sinal": v, "room": p, "start": s, "end": e}, sort_keys=True
+        )
+        for (m, p, _room, t, v, s, e) in model.spike_alerts(sf001)
+    )
+    assert got == want
