@@ -113,3 +113,16 @@ def test_labels_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert names[0] == "P0001/P0001_2024-01-01_00-01-00.parquet"
+
+
+def test_publish_lists_objects_with_tags(spark, sf0001):
+    rows = archiving.archive_publish(spark, sf0001).collect()
+    data = {r.object_name: r for r in rows if r.data_type == "ecg_signal"}
+    sidecars = {r.object_name: r for r in rows if r.data_type == "ecg_checksum"}
+    assert data and set(sidecars) == {n + ".md5" for n in data}
+    for name, r in data.items():
+        assert r.bucket == "ecg-parquet"
+        assert name == f"{r.patient_id}/{r.patient_id}_{r.timestamp}.parquet"
+        side = f"{r.md5}  {name.rsplit('/', 1)[-1]}\n".encode()
+        assert sidecars[name + ".md5"].size == len(side)
+        assert sidecars[name + ".md5"].md5 == hashlib.md5(side).hexdigest()
