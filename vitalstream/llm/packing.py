@@ -10,10 +10,10 @@ and its rank among the pieces of that length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from vitalstream.llm.tables import read_table, ship_package, stage
 
@@ -44,39 +44,43 @@ class WordTokenizer:
 
     def __post_init__(self) -> None:
         self.tokenizer = Tokenizer.from_str(self.definition)
+        # The same merges without normalising and splitting, for words that need neither.
+        self.bare = Tokenizer.from_str(self.definition)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.ends[number] = token.endswith("</w>")
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters only, many at a time, and cut the ids at word ends."""
+        """Encode lower-case words of letters only, many at a time, and cut the ids at word ends."""
         groups = [words[i : i + 400] for i in range(0, len(words), 400)]
-        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) == len(group):
-                data, begin = ids.tobytes(), 0
-                for word, cut in zip(group, (cuts * 4).tolist(), strict=True):
-                    self.known[word] = data[begin:cut]
-                    begin = cut
-            else:  # normalising broke a word up
-                self.known.update(zip(group, (x.tobytes() for x in self._ids(group)), strict=True))
+        for group, encoded in zip(groups, self.bare.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, dtype="<u4")
+            data, begin = ids.tobytes(), 0
+            for word, cut in zip(group, ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), strict=True):
+                self.known[word] = data[begin:cut]
+                begin = cut
 
     def learn(self, parts: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in parts if x not in self.known]
-        stems = {x: re.sub(r"[.,]+$", "", x) for x in new}
-        stems = {x: stem.lower() if stem.isascii() else stem for x, stem in stems.items()}
-        plain = {x: stem for x, stem in stems.items() if stem.isalpha()}
-        self._learn_words([x for x in set(plain.values()) if x not in self.known])
-        rest = [x for x in new if x not in plain]
-        tails = {x[len(stem) :] for x, stem in plain.items()} - self.known.keys()
-        rest += tails - set(rest)
-        self.known.update(zip(rest, (x.tobytes() for x in self._ids(rest)), strict=True))
-        self.known.update({x: self.known[stem] + self.known[x[len(stem) :]] for x, stem in plain.items()})
+        """Remember the ids of parts of a text; a plain word is learned without its case and last stops."""
+        known, stems, rest = self.known, {}, {".", ","} - self.known.keys()
+        for part in parts:
+            stem = part.rstrip(".,")
+            if stem.isalpha() and len(part) - len(stem) < 2:
+                if stem.isascii():
+                    stems[part] = stem.lower()
+                    continue
+                if stem.islower() and is_normalized("NFC", stem):
+                    stems[part] = stem
+                    continue
+            rest.add(part)
+        self._learn_words(list(set(stems.values()) - known.keys()))
+        others = list(rest)
+        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for part, stem in stems.items():
+            known[part] = known[stem] + known[part[-1]] if part[-1] in ".," else known[stem]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         parts = [text.replace("\n", " ").split(" ") for text in texts]
