@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,12 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def find_seeds(docs: DataFrame) -> DataFrame:
-    """Seeds of all documents: hash, hash of the surroundings, and place."""
+    """Seeds of all documents: hash, hash of the surroundings, and place.
+
+    ``again`` marks those whose seed and surroundings occur earlier among the
+    texts at hand. They are settled and need not meet the others, so a passage
+    that a third of all documents share, or one document repeats, stays small.
+    """
 
     def work(part: pa.RecordBatch, words: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
         at = winnow(words, rows)
@@ -67,10 +73,24 @@ def find_seeds(docs: DataFrame) -> DataFrame:
         begin, end = np.maximum(at - _REACH, rows[row]), np.minimum(at + SEED + _REACH, rows[row + 1])
         near = mix(hash_spans(words, begin, end) + (at - begin).astype(np.uint64))
         place = part["version"].to_numpy()[row] << 32 | (at - rows[row])
-        return [_signed(hash_runs(words, SEED)[at]), _signed(near), part["doc_id"].take(pa.array(row)), pa.array(place)]
+        seed, doc = hash_runs(words, SEED)[at], part["doc_id"].take(pa.array(row))
+        ids = pc.fill_null(doc, np.iinfo(np.int64).min).to_numpy()
+        order = np.lexsort((place, ids, near, seed))
+        same = (np.diff(seed[order]) == 0) & (np.diff(near[order]) == 0)
+        elsewhere = (np.diff(ids[order]) != 0) | (np.diff(place[order]) != 0)
+        again = np.zeros(len(at), dtype=bool)
+        for a, b in zip(*_groups(same), strict=True):
+            again[order[a + 1 + np.argmax(elsewhere[a:b]) : b + 1]] = elsewhere[a:b].any()
+        return [_signed(seed), _signed(near), doc, pa.array(place), pa.array(again)]
 
-    names = ["seed", "near", "doc_id", "place"]
-    return docs.mapInArrow(lambda batches: _per_slice(batches, work, names), "seed long, near long, doc_id long, place long")
+    names = ["seed", "near", "doc_id", "place", "again"]
+    return docs.mapInArrow(lambda batches: _per_slice(batches, work, names), "seed long, near long, doc_id long, place long, again boolean")
+
+
+def _groups(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of neighbours that are the same."""
+    edge = np.diff(np.concatenate([[0], same.astype(np.int8), [0]]))
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
 def seeds_only(docs: DataFrame) -> DataFrame:
@@ -112,8 +132,10 @@ def _with_first(found: DataFrame) -> DataFrame:
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Spans of words (from, to) of each document that occurred earlier in the corpus."""
     often = seeds_only(docs).groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
-    seeds = stage(find_seeds(docs).join(often, "seed", "left_semi"), "seeds")
-    judged = stage(_with_first(seeds), "judged-seeds")
+    found = find_seeds(docs).withColumn("key", F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("seed")))
+    seeds = stage(found.join(often.withColumnRenamed("seed", "key").withColumn("often", F.lit(True)), "key", "left").where("again or often").drop("key", "often"), "seeds")
+    settled, waiting = seeds.where("again"), seeds.where("not again").drop("again")
+    judged = stage(_with_first(waiting).select("seed", "near", "doc_id", "place", "again").unionByName(settled), "judged-seeds")
     several = judged.where("not again").groupBy("seed").agg(F.countDistinct("near").alias("kinds")).where("kinds > 1").select("seed")
     runs = stage(extend(docs, judged.where("not again").join(several, "seed", "left_semi")), "runs")
     again = _with_first(runs).where("again")
