@@ -239,7 +239,7 @@ def group_near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float =
 def drop_near_copies(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """One document of each class, the one with the least id, with all its columns.
 
-    Of rows with equal id and text one stays.
+    Rows with equal id and text are one document and stay or go together.
     """
     groups = group_near_copies(docs, similar)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
