@@ -43,7 +43,7 @@ def test_lake_scan_and_range(spark, folder):
     assert got == want
     # Filtering on a partition column returns exactly the matching rows.
     key = next(iter(want))[1]
-    pruned = spark.table("archived_readings").where(F.col("archive_key") == key).count()
+    pruned = lake.where(F.col("archive_key") == key).count()
     assert pruned == sum(n for (lab, k), n in want.items() if k == key)
     lo, hi = model.wall_ms("2026-03-02 07:00:00"), model.wall_ms("2026-03-02 08:00:00")
     in_range = [

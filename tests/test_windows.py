@@ -86,25 +86,17 @@ def test_event_time_rows(spark, folder):
     assert got == want
 
 
-def test_lake_discovers_partitions_added_later(spark, sf0001):
-    import os
-
-    from vitalstream.sources.tables import recover_partitions
-
-    lake = archiving.lake_table_scan(spark, sf0001)
-    before = lake.count()
-    location = spark.sql("DESCRIBE FORMATTED archived_readings").where("col_name = 'Location'").collect()[0].data_type
-    location = location.replace("file:", "")
-    src = next(os.path.join(d, f) for d, _, fs in os.walk(location) for f in fs if f.endswith(".parquet"))
-    new_dir = os.path.join(location, "archive_key=PXNEW", "label=2030-01-01_00-01-00")
-    os.makedirs(new_dir)
-    with open(src, "rb") as a, open(os.path.join(new_dir, "part-00000.snappy.parquet"), "wb") as b:
-        b.write(a.read())
-    recover_partitions(spark, "archived_readings")
-    spark.catalog.refreshTable("archived_readings")
-    after = spark.table("archived_readings")
-    assert after.count() > before
-    assert after.where("archive_key = 'PXNEW'").count() == after.count() - before
+def test_lake_discovers_partitions_added_later(spark, scratch_dir):
+    from vitalstream.sources.tables import new_database, recover_partitions, register_partitioned_table
+
+    name = f"{new_database(spark, f'{scratch_dir}/database')}.lake"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "archive_key string, value int")
+    register_partitioned_table(spark, rows, f"{scratch_dir}/lake", name, ["archive_key"])
+    assert {tuple(r) for r in spark.table(name).collect()} == {(1, "a"), (2, "b")}
+    rows.limit(1).select("value").write.parquet(f"{scratch_dir}/lake/archive_key=new")
+    recover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).where("archive_key = 'new'").count() == 1
 
 
 @pytest.mark.parametrize("folder", folders())

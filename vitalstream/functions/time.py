@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The documented text form of a reading's created value: yyyy-MM-dd HH:mm:ss.
-CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Archive labels: yyyy-MM-dd_HH-mm-ss.
-LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def utc_wall_time(text: Column, pattern: str = CREATED_PATTERN, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -30,7 +30,7 @@ def event_time_from_created(created: Column | str) -> Column:
     """
     created = F.col(created) if isinstance(created, str) else created
     ms = created.try_cast("bigint")
-    in_range = created.rlike(r"^[0-9]+$") & (F.length(created) <= 15) & (ms <= F.lit(MAX_EPOCH_MILLIS))
+    in_range = created.rlike(r"^[0-9]+\z") & (ms <= F.lit(MAX_EPOCH_MILLIS))
     millis = F.when(F.coalesce(in_range, F.lit(False)), F.timestamp_millis(ms))
     return F.coalesce(utc_wall_time(created), millis)
 

@@ -10,6 +10,9 @@ whether it is appended (append-only sink) or replaces stored rows (upsert).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,15 +102,21 @@ def latest_per_window(alerts: DataFrame) -> DataFrame:
 
 def rows_to_append(alerts: DataFrame, stored: DataFrame) -> DataFrame:
     """Latest alert of every window not yet stored (exact key match)."""
-    keys = stored.select(*KEY).distinct()
-    return latest_per_window(alerts).join(keys, KEY, "left_anti").select(*ALERT_COLUMNS)
+    return without_keys(latest_per_window(alerts), stored).select(*ALERT_COLUMNS)
+
+
+def without_keys(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Alerts whose window ``stored`` lacks; a null in a key equals a null."""
+    keys = stored.select(*(F.col(k).alias(f"_{k}") for k in KEY)).distinct()
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY))
+    return alerts.join(keys, same, "left_anti")
 
 
 def merged_table(alerts: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored rows with every window that has an alert record replaced by its
     latest record; other stored rows stay as they were, repeats included."""
     latest = latest_per_window(alerts).select(*ALERT_COLUMNS)
-    kept = stored.join(latest.select(*KEY), KEY, "left_anti").select(*ALERT_COLUMNS)
+    kept = without_keys(stored, latest).select(*ALERT_COLUMNS)
     return kept.unionByName(latest)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.config import ALERT_TYPE, ALERT_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
 from vitalstream.operators.decode import parse_records
-from vitalstream.operators.windows import ARRIVAL_ORDER, topic_readings, window_stats
+from vitalstream.operators.windows import ARRIVAL_ORDER, topic_readings, window_stats, with_window
 from vitalstream.sources.records import on_topics
 
 ALERT_COLUMNS = ["monitor_id", "patient_id", "room", "alert_type", "max_ecg_signal", "start", "end"]
@@ -83,6 +83,22 @@ def spike_alerts_record_time(records: DataFrame, threshold: float = SPIKE_THRESH
     return alerts_from_readings(readings, threshold, order=("event_time", "partition", "offset"))
 
 
+def flatline_alerts(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS) -> DataFrame:
+    """Alerts for monitor windows whose readings all have signal zero."""
+    first = F.min_by(F.struct("patient_id", "room"), F.struct(*ARRIVAL_ORDER))
+    windows = with_window(readings, "event_time", length_ms).groupBy("monitor_id", "start", "end")
+    flat = windows.agg(F.max(F.abs("ecg_signal")).alias("peak"), first.alias("first")).where("peak = 0")
+    return flat.select(
+        "monitor_id",
+        F.col("first.patient_id").alias("patient_id"),
+        F.col("first.room").alias("room"),
+        F.lit("FLATLINE").alias("alert_type"),
+        F.lit(0.0).alias("max_ecg_signal"),
+        "start",
+        "end",
+    )
+
+
 def alert_json(alerts: DataFrame) -> DataFrame:
     """Alerts in the legacy JSON layout read by alert-topic consumers.
 

@@ -112,7 +112,7 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
 
     from vitalstream.operators.sorted_groups import complete_groups
     from vitalstream.session import ship_python_code
-    from vitalstream.sources.objects import filesystem, put, sidecar_text
+    from vitalstream.sources.objects import filesystem, object_path, put, sidecar_text
 
     with_sidecar = LAYOUTS[layout]["sidecar"]
     patient_layout = layout == "patient"
@@ -139,12 +139,16 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
             sink = pa.BufferOutputStream()
             pq.write_table(table, sink, compression="snappy")
             data = sink.getvalue().to_pybytes()
+
+            def tags(kind, key=key, label=label):
+                return {"patient_id": key, "timestamp": label, "data_type": kind} if with_sidecar else None
+
             digest = hashlib.md5(data).hexdigest()
-            put(fs, posixpath.join(base, name), data)
+            put(fs, object_path(base, name), data, tags("ecg_signal"))
             side = None
             if with_sidecar:
                 side = sidecar_text(digest, posixpath.basename(name))
-                put(fs, posixpath.join(base, name + ".md5"), side.encode("utf-8"))
+                put(fs, object_path(base, name + ".md5"), side.encode("utf-8"), tags("ecg_checksum"))
             out.append((name, key, label, len(g), len(data), digest, side))
             if len(out) >= 1000:
                 yield pd.DataFrame(out, columns=["object_name", "archive_key", "label", "rows", "size", "md5", "sidecar"])
@@ -240,21 +244,15 @@ def run_archive(
 # ---------------------------------------------------------------- object listing
 
 
-def distinct_objects(objects: DataFrame) -> DataFrame:
-    """One row per (bucket, object_name); repeated listing rows are copies."""
-    return objects.dropDuplicates(["bucket", "object_name"])
-
-
 def archive_checksums(objects: DataFrame) -> DataFrame:
     """MD5 and sidecar text of every data object (name ends ``.parquet``)."""
-    data = distinct_objects(objects.where(F.col("object_name").endswith(".parquet")).select("bucket", "object_name", "content"))
     file_name = F.regexp_extract(F.col("object_name"), r"([^/]*)$", 1)
-    md5 = F.md5(F.col("content"))
-    out = data.select("bucket", "object_name", file_name.alias("file_name"), md5.alias("md5"))
+    data = objects.where(F.col("object_name").endswith(".parquet"))
+    out = data.select("bucket", "object_name", file_name.alias("file_name"), F.md5("content").alias("md5")).distinct()
     return out.withColumn("sidecar", sidecar_column(F.col("md5"), F.col("file_name")))
 
 
-SIDECAR_TEXT = r"^([0-9a-fA-F]{32})  (.*)$"
+SIDECAR_TEXT = r"^([0-9a-fA-F]{32})  (.*)\z"
 
 
 def verify_archive_checksums(objects: DataFrame, bucket: str = PATIENT_BUCKET) -> DataFrame:
@@ -265,21 +263,21 @@ def verify_archive_checksums(objects: DataFrame, bucket: str = PATIENT_BUCKET) -
     at either place are reported as orphan. Contents are reduced to digests
     and parsed text before any join, so only narrow rows are shuffled.
     """
-    listing = distinct_objects(objects.where(F.col("bucket") == bucket).select("bucket", "object_name", "content"))
+    listing = objects.where(F.col("bucket") == bucket).select("object_name", "content")
     name = F.col("object_name")
     base = F.regexp_extract(name, r"([^/]*)$", 1)
     folder = F.regexp_extract(name, r"^(.*/)?[^/]*$", 1)
 
     data = listing.where(name.endswith(".parquet")).select(
         name.alias("object_name"), base.alias("_base"), folder.alias("_folder"), F.md5("content").alias("actual_md5")
-    )
+    ).distinct()
     side_text = F.col("content").cast("string")
-    body = F.regexp_replace(side_text, r"(\r\n|\n)$", "")
+    body = F.regexp_replace(side_text, r"(\r\n|\n)\z", "")
     sidecars = listing.where(name.endswith(".md5")).select(
         name.alias("sidecar_name"),
         F.when(F.is_valid_utf8(side_text) & body.rlike(SIDECAR_TEXT), F.lower(F.regexp_extract(body, SIDECAR_TEXT, 1))).alias("_digest"),
         F.when(F.is_valid_utf8(side_text) & body.rlike(SIDECAR_TEXT), F.regexp_extract(body, SIDECAR_TEXT, 2)).alias("_named"),
-    )
+    ).distinct()
     beside = sidecars.select(
         F.col("sidecar_name").alias("_beside_name"), F.col("_digest").alias("_beside_digest"), F.col("_named").alias("_beside_named")
     )

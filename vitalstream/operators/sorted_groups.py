@@ -23,7 +23,7 @@ def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterato
         last = pdf.iloc[-1]
         tail = pd.Series(True, index=pdf.index)
         for k in keys:
-            tail &= pdf[k] == last[k]
+            tail &= pdf[k].isna() if pd.isna(last[k]) else pdf[k] == last[k]
         carry = pdf[tail]
         for key, group in pdf[~tail].groupby(keys, sort=False, dropna=False):
             yield key, group.reset_index(drop=True)

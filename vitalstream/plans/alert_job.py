@@ -2,7 +2,7 @@
 
 reading records -> decode once -> staged table (readings | rejects)
                 -> window max/min (hash aggregate) -> alerting windows
-                -> first reading of alerting windows only (size-checked broadcast)
+                -> first reading of alerting windows only (semi join)
                 -> alert table + legacy JSON records on the alert topic
 
 Decoding (JSON parsing) is the costly step, so it runs once per record and
@@ -23,7 +23,7 @@ from vitalstream.operators.alerts import alert_json, peak_column
 from vitalstream.operators.decode import READING_COLUMNS, parse_records, reject_reason
 from vitalstream.operators.windows import ARRIVAL_ORDER, with_window
 from vitalstream.sources.records import POSITION, distinct_positions, on_topics
-from vitalstream.sources.topics import read_topic, stable_batch_id, write_kafka, write_topic_batch
+from vitalstream.sources.topics import stable_batch_id, write_kafka, write_topic_batch
 
 READING = "reading"
 REJECT = "reject"
@@ -49,17 +49,12 @@ def stage_decoded(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     )
     staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = records.sparkSession
-    table = spark.read.parquet(path)
+    table = spark.read.schema(staged.schema).parquet(path)  # also when nothing was written
     readings = table.where(F.col("outcome") == READING).select(*READING_COLUMNS, "timestamp")
     rejects = distinct_positions(table.where(F.col("outcome") == REJECT).select(*POSITION, "value", "reason"))
     return readings, rejects
 
 
-# Largest number of alerting windows whose keys are broadcast to pick first
-# readings; beyond it the readings are joined with a shuffle instead.
-BROADCAST_WINDOWS = 2_000_000
-
-
 def alerts_in_two_passes(
     spark: SparkSession,
     readings: DataFrame,
@@ -67,16 +62,14 @@ def alerts_in_two_passes(
     threshold: float = SPIKE_THRESHOLD,
     peak: str = "max",
     length_ms: int = ALERT_WINDOW_MS,
-    broadcast_rows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """Alerts from staged readings, keeping the big aggregate hash-based.
 
     Pass 1 aggregates max and min per (monitor, window) with fixed-width
     buffers (HashAggregate with map-side partial aggregation) and writes the
     windows that alert. Pass 2 picks each alerting window's first reading
-    from only the readings of those windows: their keys are broadcast when
-    the written count is at most ``broadcast_rows``, otherwise the readings
-    are joined with a shuffle. ``min_by`` then runs on a small input.
+    from only the readings of those windows; Spark chooses the join from the
+    size written. ``min_by`` then runs on a small input.
     """
     w = with_window(readings, "event_time", length_ms)
     stats = w.groupBy("monitor_id", "start", "end").agg(
@@ -87,8 +80,6 @@ def alerts_in_two_passes(
     alerting.write.mode("overwrite").parquet(f"{work_dir}/alert_windows")
     alerting = spark.read.parquet(f"{work_dir}/alert_windows")
     keys = alerting.select("monitor_id", "start")
-    if alerting.count() <= broadcast_rows:
-        keys = F.broadcast(keys)
     first = F.min_by(F.struct("patient_id", "room"), F.struct(*ARRIVAL_ORDER))
     firsts = w.join(keys, ["monitor_id", "start"], "left_semi").groupBy("monitor_id", "start").agg(first.alias("first"))
     joined = alerting.join(firsts, ["monitor_id", "start"])
@@ -103,6 +94,12 @@ def alerts_in_two_passes(
     )
 
 
+def input_digest(readings: DataFrame) -> str:
+    """A text that tells inputs apart by their record positions, in any order."""
+    position = F.xxhash64(*POSITION).cast("decimal(38,0)")
+    return str(tuple(readings.select(*POSITION).distinct().agg(F.count("*"), F.sum(position)).first()))
+
+
 @dataclass
 class AlertJobResult:
     alerts: DataFrame
@@ -133,9 +130,9 @@ def run_spike_alert_job(
     alerts = alerts_in_two_passes(spark, readings, work_dir, threshold, peak)
     alerts.write.mode("overwrite").parquet(f"{work_dir}/alerts")
     alerts = spark.read.parquet(f"{work_dir}/alerts")
-    batch = batch_id or stable_batch_id("spike_alerts", topics, threshold, peak)
+    batch = batch_id or stable_batch_id("spike_alerts", topics, threshold, peak, input_digest(readings))
     store = f"{work_dir}/topics"
     write_topic_batch(alert_json(alerts), store, ALERT_TOPIC, batch)
     if kafka_servers:
-        write_kafka(read_topic(spark, store, ALERT_TOPIC).select("value"), kafka_servers, ALERT_TOPIC)
+        write_kafka(alert_json(alerts).select("value"), kafka_servers, ALERT_TOPIC)
     return AlertJobResult(alerts=alerts, rejects=rejects, alert_topic_store=store)

@@ -10,7 +10,7 @@ from vitalstream.operators import alert_store, envelope
 from vitalstream.session import run_dir
 from vitalstream.sources.records import read_records, read_table
 from vitalstream.sources.sql_tables import SqlTable
-from vitalstream.sources.tables import quote
+from vitalstream.sources.tables import new_database
 from vitalstream.sources.topics import read_topic, stable_batch_id, topic_text, write_topic_batch
 
 
@@ -44,11 +44,10 @@ def route_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
 def seeded_alert_table(spark: SparkSession, stored: DataFrame, location: str, name: str = ALERT_TABLE) -> SqlTable:
     """Register ``name`` as a catalog table at a new ``location`` holding
-    ``stored``; an earlier registration of the name is replaced (its files
-    are left where they are)."""
+    ``stored``, in a database of its own: tables that exist are not touched."""
     stored.select(*SqlTable(spark, name, location=location).columns).write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    return SqlTable(spark, name, location=location).ensure()
+    own = f"{new_database(spark, f'{location}_database')}.{name}"
+    return SqlTable(spark, own, location=location).ensure()
 
 
 def alert_jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalstream.config import ALERT_TOPIC, ICU_TOPIC, ROOM_TOPICS
-from vitalstream.operators import alerts
+from vitalstream.operators import alerts, decode
 from vitalstream.plans.alert_job import run_spike_alert_job
 from vitalstream.session import run_dir
-from vitalstream.sources.records import read_records
-from vitalstream.sources.topics import read_topic, topic_text
+from vitalstream.sources.records import on_topics, read_records
+from vitalstream.sources.topics import read_topic, stable_batch_id, topic_text, write_topic_batch
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +38,17 @@ def spike_alerts_record_time(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.spike_alerts_record_time(_records(spark, folder))
 
 
+def flatline_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for windows in which a monitor's signal is zero throughout,
+    appended to the alert topic too."""
+    work = run_dir(spark, "flatline_alerts")
+    readings = decode.timed(decode.parse_records(on_topics(_records(spark, folder), ICU_TOPIC)))
+    alerts.flatline_alerts(readings).write.parquet(f"{work}/alerts")
+    found = spark.read.parquet(f"{work}/alerts")
+    write_topic_batch(alerts.alert_json(found), f"{work}/topics", ALERT_TOPIC, stable_batch_id("flatline_alerts", folder))
+    return found
+
+
 def alert_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each spike alert as the legacy JSON object of the alert topic."""
     return alerts.alert_json(alerts.spike_alerts(_records(spark, folder)))

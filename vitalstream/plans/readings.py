@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.config import ALERT_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
-from vitalstream.operators import decode, lateness, windows
+from vitalstream.operators import decode, lateness, silence, windows
 from vitalstream.operators.alerts import spike_filter as filter_spikes
 from vitalstream.operators.archive import archive_columns
 from vitalstream.sources import records as rec
@@ -131,6 +131,12 @@ WINDOW_SUMMARY_SCHEMA = (
 )
 
 
+def monitor_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of 30 seconds or more in which a monitor sent nothing, to find
+    loose leads and dead monitors."""
+    return silence.monitor_silence(decode.timed(decode.parse_records(rec.read_records(spark, folder))))
+
+
 def process_window(spark: SparkSession, folder: str) -> DataFrame:
     """The window extension point applied with ``window_summary``."""
     records = on_topics(_records(spark, folder), ICU_TOPIC)

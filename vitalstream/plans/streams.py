@@ -42,6 +42,14 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_batches(spark, f"{work}/files", jobs.FILES_SCHEMA)
 
 
+def archive_by_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat monitor archive, writing each monitor's minute once it closes."""
+    work = run_dir(spark, "archive_by_monitor_stream")
+    run = jobs.run_until_consumed(jobs.start_archive(stream_records(spark, folder), work, "monitor"))
+    jobs.write_metrics(spark, run, f"{work}/metrics")
+    return jobs.read_batches(spark, f"{work}/files", jobs.MONITOR_FILES_SCHEMA)
+
+
 def validation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The message validator as a stream; returns all findings written."""
     work = run_dir(spark, "validation_stream")

@@ -9,6 +9,8 @@ Spark driver.
 from __future__ import annotations
 
 import posixpath
+import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,17 +30,43 @@ def sidecar_column(md5_hex: Column, file_name: Column) -> Column:
 
 
 def filesystem(root: str):
+    """File system and base path of a folder, given as a path or as Spark writes URIs."""
     from pyarrow import fs as pafs
 
+    root = re.sub(r"^s3[an]://", "s3://", root)
+    if root.startswith("file:"):
+        root = "/" + root.removeprefix("file:").lstrip("/")
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root
 
 
-def put(fs, path: str, data: bytes) -> None:
+def object_path(base: str, name: str) -> str:
+    """Where the object ``name`` lies under ``base``.
+
+    Names come from message ids. Empty parts are dropped, and parts that a file
+    system would follow upwards are written in escaped form, so that every
+    object stays inside its folder.
+    """
+    parts = [{".": "%2E", "..": "%2E%2E"}.get(part, part) for part in name.split("/") if part]
+    return "/".join([base.rstrip("/"), *parts])
+
+
+def put(fs, path: str, data: bytes, tags: dict[str, str] | None = None) -> None:
+    """Write an object whole or not at all, with its tags where the store keeps any.
+
+    Object stores show an object once it is complete. On file systems it is
+    written under another name and moved.
+    """
     fs.create_dir(posixpath.dirname(path), recursive=True)
-    with fs.open_output_stream(path) as out:
+    if fs.type_name in ("s3", "gcs", "abfs"):
+        with fs.open_output_stream(path, metadata=tags) as out:
+            out.write(data)
+        return
+    part = f"{path}.{uuid.uuid4().hex}.part"
+    with fs.open_output_stream(part) as out:
         out.write(data)
+    fs.move(part, path)
 
 
 def write_texts(texts: DataFrame, dest_root: str) -> DataFrame:
@@ -53,7 +81,7 @@ def write_texts(texts: DataFrame, dest_root: str) -> DataFrame:
             out = []
             for name, text in zip(pdf["object_name"], pdf["text"]):
                 data = text.encode("utf-8")
-                put(fs, posixpath.join(base, name), data)
+                put(fs, object_path(base, name), data)
                 out.append((name, len(data)))
             yield pd.DataFrame(out, columns=["object_name", "size"])
 

@@ -8,7 +8,7 @@ Spark's Kafka source. Everything downstream only relies on these columns.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,18 @@ def stream_records(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the storage that Spark reads; raises if nothing is there."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not storage.exists(target):
+        raise FileNotFoundError(f"no topic table at {path}")
+    return storage.getFileStatus(target).isDirectory()
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str | list[str], **options) -> DataFrame:

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vitalstream.sources.tables import quote
+from vitalstream.sources.tables import quote, quote_table
 
 ALERT_TABLE_SCHEMA = T.StructType(
     [
@@ -48,6 +48,8 @@ class SqlTable:
     ) -> None:
         if jdbc_url is None and location is None:
             raise ValueError("a catalog table needs a location in the shared folder")
+        if jdbc_url is not None and staging_dir is None:
+            raise ValueError("a JDBC table needs a staging folder that all executors share")
         self.spark = spark
         self.name = name
         self.schema = schema
@@ -65,14 +67,14 @@ class SqlTable:
         if self.jdbc_url is None:
             cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {quote(self.name)} ({cols}) USING parquet LOCATION '{self.location}'"
+                f"CREATE TABLE IF NOT EXISTS {quote_table(self.name)} ({cols}) USING parquet LOCATION '{self.location}'"
             )
         return self
 
     def read(self) -> DataFrame:
         if self.jdbc_url is not None:
             return self.spark.read.jdbc(self.jdbc_url, self.name, properties=self.jdbc_properties)
-        self.spark.sql(f"REFRESH TABLE {quote(self.name)}")
+        self.spark.sql(f"REFRESH TABLE {quote_table(self.name)}")
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
@@ -93,6 +95,6 @@ class SqlTable:
                 self.jdbc_url, self.name, mode="overwrite", properties={**self.jdbc_properties, "truncate": "true"}
             )
             return
-        self.spark.sql(f"ALTER TABLE {quote(self.name)} SET LOCATION '{staged}'")
+        self.spark.sql(f"ALTER TABLE {quote_table(self.name)} SET LOCATION '{staged}'")
         self.location = staged
-        self.spark.sql(f"REFRESH TABLE {quote(self.name)}")
+        self.spark.sql(f"REFRESH TABLE {quote_table(self.name)}")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 # Partitions of a topic in the store, as a topic would be created with.
 DEFAULT_PARTITIONS = 5
+STORE_SCHEMA = "partition int, offset long, timestamp timestamp, key binary, value binary, topic string, batch string"
 
 
 def stable_batch_id(*parts: object) -> str:
@@ -76,7 +77,7 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None,
 
 def read_topic(spark: SparkSession, store: str, topic: str | None = None) -> DataFrame:
     """Records of the store (of one topic when named), with record columns."""
-    df = spark.read.parquet(store)
+    df = spark.read.schema(STORE_SCHEMA).parquet(store)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df.select("topic", "partition", "offset", "timestamp", "key", "value")

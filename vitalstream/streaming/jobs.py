@@ -31,9 +31,8 @@ from vitalstream.sources.sql_tables import SqlTable
 from vitalstream.sources.topics import write_kafka, write_topic_batch
 
 WATERMARK_DELAY = "0 seconds"
-# How long a re-read copy of a record may trail the original (broker time)
-# and still be recognised as a copy by the stateless validator's de-duplication.
-COPY_HORIZON = "1 hour"
+# Progress entries that a query keeps, so that its counts cover all batches of a run.
+PROGRESS_KEPT = 100_000
 
 
 @dataclass
@@ -62,6 +61,7 @@ def run_until_consumed(queries: list[StreamingQuery]) -> StreamRun:
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str, once: bool) -> StreamingQuery:
+    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", PROGRESS_KEPT)
     writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}").start()
@@ -78,10 +78,12 @@ def write_metrics(spark: SparkSession, run: StreamRun, path: str) -> None:
     spark.createDataFrame([row]).write.mode("overwrite").json(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything written by ``_write_batch`` under ``path`` (empty if none)."""
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Everything written by ``_write_batch`` under ``path`` (empty if none),
+    or only what batches ``before`` a given one wrote."""
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch_id")
+        rows = spark.read.schema(schema).parquet(path)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -202,14 +204,14 @@ def closed_minutes(readings: DataFrame, layout: str = "patient", length_ms: int
     seconds, so the state per group is bounded by the sampling rate)."""
     key = archive.LAYOUTS[layout]["key"]
     return (
-        readings.where(F.col(key).isNotNull())
-        .withWatermark("event_time", delay)
+        readings.withWatermark("event_time", delay)  # readings without a key advance it too
         .groupBy(key, F.window("event_time", f"{length_ms} milliseconds"))
         .agg(F.collect_list(F.struct(*ARCHIVE_ROW_COLUMNS)).alias("rows"))
     )
 
 
 FILES_SCHEMA = "object_name string, patient_id string, window_end timestamp, rows long, md5 string"
+MONITOR_FILES_SCHEMA = "object_name string, monitor_id string, window_end timestamp, rows long"
 
 
 def start_archive(records: DataFrame, work_dir: str, layout: str = "patient", once: bool = True) -> list[StreamingQuery]:
@@ -224,9 +226,7 @@ def start_archive(records: DataFrame, work_dir: str, layout: str = "patient", on
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        rows = batch.select(F.inline(F.array_distinct("rows")))
+        rows = batch.where(F.col(spec["key"]).isNotNull()).select(F.inline("rows"))
         result = archive.run_archive(
             spark,
             rows,
@@ -246,16 +246,20 @@ def start_archive(records: DataFrame, work_dir: str, layout: str = "patient", on
 
 def start_validation(records: DataFrame, work_dir: str, topic: str = ICU_TOPIC, once: bool = True) -> list[StreamingQuery]:
     """Validate messages continuously; findings, per-record status and the
-    quarantine of failed and skipped records are appended per batch."""
-    distinct = (
-        on_topics(records, topic).withWatermark("timestamp", COPY_HORIZON).dropDuplicates([*POSITION, "timestamp"])
-    )
-    checked = validation.message_checks(distinct)
+    quarantine of failed and skipped records are appended per batch.
+
+    The checks keep no state, so no record is ever too old. A copy of a record
+    that arrives in a later batch adds no finding again; the report and the
+    quarantine may hold such a copy twice and are made distinct when read.
+    """
+    checked = validation.message_checks(on_topics(records, topic))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            findings = batch.select(*POSITION, F.inline("findings")).select(*validation.FINDING_COLUMNS)
+            found = batch.select(*POSITION, F.inline("findings")).select(*validation.FINDING_COLUMNS).distinct()
+            earlier = read_batches(batch.sparkSession, f"{work_dir}/findings", f"{FINDINGS_SCHEMA}, batch_id long", batch_id)
+            findings = found.join(earlier.select(*POSITION).distinct(), POSITION, "left_anti")
             _write_batch(findings, f"{work_dir}/findings", batch_id)
             report = batch.select(*POSITION, "status", F.size("findings").cast("int").alias("findings"))
             _write_batch(report, f"{work_dir}/report", batch_id)
@@ -291,7 +295,7 @@ def start_alert_landing(records: DataFrame, table: SqlTable, work_dir: str, once
             chosen_rows = alert_store.rows_to_append(alert_store.decode_alerts(batch), table.read())
             chosen_rows.write.mode("overwrite").parquet(log)
             chosen = spark.read.parquet(log)
-        missing = chosen.join(table.read().select(*alert_store.KEY).distinct(), alert_store.KEY, "left_anti")
+        missing = alert_store.without_keys(chosen, table.read())
         staged = f"{work_dir}/staged/batch_id={batch_id}"
         missing.write.mode("overwrite").parquet(staged)
         table.append(spark.read.parquet(staged))
