@@ -80,6 +80,7 @@ def test_leaks_are_found_whole_and_reordered_but_not_in_part(spark):
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {3, 4, 5, 6}
     assert find_leaks(docs, items.limit(0)).isEmpty()
+    assert find_leaks(docs.where("doc_id > 3"), items).isEmpty()
 
 
 def test_empty_tables(spark):

@@ -112,7 +112,7 @@ class TestItems:
         order = np.lexsort((place, self.items[seed], row))
         place, seed, row, item = place[order], seed[order], row[order], self.items[seed][order]
         cuts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-        for a, b in zip(cuts, np.append(cuts[1:], len(row)), strict=True):
+        for a, b in zip(cuts, np.append(cuts, len(row))[1:], strict=True):
             begin, end = self.rows[item[a]], self.rows[item[a] + 1]
             possible = np.unique((self.places[seed[a:b]][:, None] + np.arange(LEAST)).ravel())
             if len(possible) < coverage * (end - begin):
