@@ -63,8 +63,9 @@ def find_seeds(docs: DataFrame) -> DataFrame:
     """Seeds of all documents: hash, hash of the surroundings, and place.
 
     ``again`` marks those whose seed and surroundings occur earlier among the
-    texts at hand. They are settled and need not meet the others, so a passage
-    that a third of all documents share, or one document repeats, stays small.
+    texts at hand. They are settled and need not meet the others: they get a
+    random seed, so a passage that a third of all documents share, or that one
+    document repeats, does not gather in one task.
     """
 
     def work(part: pa.RecordBatch, words: np.ndarray, rows: np.ndarray) -> list[pa.Array]:
@@ -81,6 +82,7 @@ def find_seeds(docs: DataFrame) -> DataFrame:
         again = np.zeros(len(at), dtype=bool)
         for a, b in zip(*_groups(same), strict=True):
             again[order[a + 1 + np.argmax(elsewhere[a:b]) : b + 1]] = elsewhere[a:b].any()
+        seed[again], near[again] = mix(place[again].view(np.uint64) + ids[again].view(np.uint64)), 0
         return [_signed(seed), _signed(near), doc, pa.array(place), pa.array(again)]
 
     names = ["seed", "near", "doc_id", "place", "again"]
@@ -132,8 +134,7 @@ def _with_first(found: DataFrame) -> DataFrame:
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Spans of words (from, to) of each document that occurred earlier in the corpus."""
     often = seeds_only(docs).groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
-    found = find_seeds(docs).withColumn("key", F.when(F.col("again"), F.xxhash64("doc_id", "place")).otherwise(F.col("seed")))
-    seeds = stage(found.join(often.withColumnRenamed("seed", "key").withColumn("often", F.lit(True)), "key", "left").where("again or often").drop("key", "often"), "seeds")
+    seeds = stage(find_seeds(docs).join(often.withColumn("often", F.lit(True)), "seed", "left").where("again or often").drop("often"), "seeds")
     settled, waiting = seeds.where("again"), seeds.where("not again").drop("again")
     judged = stage(_with_first(waiting).select("seed", "near", "doc_id", "place", "again").unionByName(settled), "judged-seeds")
     several = judged.where("not again").groupBy("seed").agg(F.countDistinct("near").alias("kinds")).where("kinds > 1").select("seed")
