@@ -189,7 +189,13 @@ def test_two_pass_alerts_equal_single_pass_either_join(spark, sf001, scratch_dir
     staged, _ = stage_decoded(on_topics(read_records(spark, sf001), "ICU_room"), f"{scratch_dir}/staged")
     want = model.spike_alerts(sf001)
     broadcast = {tuple(r) for r in alerts_in_two_passes(spark, staged, f"{scratch_dir}/a").collect()}
-    shuffled = {tuple(r) for r in alerts_in_two_passes(spark, staged, f"{scratch_dir}/b", broadcast_rows=0).collect()}
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        shuffled = {tuple(r) for r in alerts_in_two_passes(spark, staged, f"{scratch_dir}/b").collect()}
+    finally:
+        spark.conf.set(key, before)
     assert broadcast == shuffled == want
 
 
