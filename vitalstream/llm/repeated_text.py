@@ -22,6 +22,7 @@ from vitalstream.llm.words import hash_runs, hash_spans, hash_words, mix, slices
 
 WINDOW = 20
 SEED = 6
+_PLACE = np.uint64((1 << 22) - 1)
 _REACH = WINDOW - SEED  # words on either side of a seed that a run through it can hold
 
 
@@ -33,14 +34,21 @@ def _sliding(x: np.ndarray, size: int, of: np.ufunc) -> np.ndarray:
     return of(x[: len(x) - (size - width)], x[size - width :]) if size > width else x
 
 
+def _rank(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of the seed at each place, and the least rank in each run of 20 words.
+
+    The lower bits hold the place, counted down, so that the last of equal seeds wins.
+    """
+    runs = hash_runs(words, SEED)
+    ranked = (runs & ~_PLACE) | (_PLACE - (np.arange(len(runs), dtype=np.uint64) & _PLACE))
+    return ranked, _sliding(ranked, _REACH + 1, np.minimum)
+
+
 def winnow(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Places of the seeds: in every run of 20 words of a row, the last of the seeds with the least hash."""
-    runs = hash_runs(words, SEED)
     if len(words) < WINDOW:
         return np.zeros(0, dtype=np.int64)
-    low = np.uint64((1 << 22) - 1)
-    ranked = (runs & ~low) | (low - (np.arange(len(runs), dtype=np.uint64) & low))
-    least = _sliding(ranked, _REACH + 1, np.minimum)
+    ranked, least = _rank(words)
     least[~within_rows(rows, WINDOW)] = 0
     around = np.zeros(len(least) + 2 * _REACH, dtype=np.uint64)
     around[_REACH : _REACH + len(least)] = least
@@ -105,7 +113,7 @@ def seeds_only(docs: DataFrame) -> DataFrame:
 
 
 def extend(docs: DataFrame, open_seeds: DataFrame) -> DataFrame:
-    """All runs of 20 words through the given seeds, with two hashes each."""
+    """The runs of 20 words that picked one of the given seeds, with two hashes each."""
     lists = open_seeds.groupBy("doc_id", F.shiftright("place", 32).alias("version")).agg(F.collect_list((F.col("place").bitwiseAND(2**32 - 1)).cast("int")).alias("places"))
     joined = docs.join(lists, docs.doc_id.eqNullSafe(lists.doc_id) & (docs.version == lists.version)).select(docs.doc_id, docs.version, "text", "places")
 
@@ -115,7 +123,11 @@ def extend(docs: DataFrame, open_seeds: DataFrame) -> DataFrame:
         at = rows[row] + places.flatten().to_numpy()
         begin = (at[:, None] - np.arange(_REACH + 1)).ravel()
         row = np.repeat(row, _REACH + 1)
-        begin = np.unique(begin[(begin >= rows[row]) & (begin + WINDOW <= rows[row + 1])])
+        inside = (begin >= rows[row]) & (begin + WINDOW <= rows[row + 1])
+        begin, at = begin[inside], np.repeat(at, _REACH + 1)[inside]
+        if len(begin):
+            picked = _PLACE - (_rank(words)[1][begin] & _PLACE)
+            begin = np.unique(begin[picked == (at.astype(np.uint64) & _PLACE)])
         row = np.searchsorted(rows, begin, side="right") - 1
         place = part["version"].to_numpy()[row] << 32 | (begin - rows[row])
         return [_signed(hash_spans(x, begin, begin + WINDOW)) for x in (words, mix(words))] + [part["doc_id"].take(pa.array(row)), pa.array(place)]
@@ -127,7 +139,7 @@ def extend(docs: DataFrame, open_seeds: DataFrame) -> DataFrame:
 def _with_first(found: DataFrame) -> DataFrame:
     """Add to each place whether the same text occurs earlier."""
     place = F.struct(F.col("doc_id"), F.col("place"))
-    first = found.groupBy("seed", "near").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    first = found.groupBy("seed", "near").agg(F.min(place).alias("first"))
     return found.join(first, ["seed", "near"]).withColumn("again", ~F.col("first").eqNullSafe(place))
 
 
