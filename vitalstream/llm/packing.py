@@ -13,11 +13,13 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ SEQUENCE = 2048
 END = b"\0\0\0\0"
 #: Words whose ids one Python worker remembers, about 200 MB.
 REMEMBERED = 800_000
+#: Bytes of text whose words are looked up together.
+BLOCK = 4 << 20
+STOPS = (".", ",")
 
 
 @dataclass
@@ -62,36 +67,44 @@ class WordTokenizer:
                 self.known[word] = data[begin:cut]
                 begin = cut
 
-    def learn(self, parts: set[str]) -> None:
-        """Remember the ids of parts of a text; a plain word is learned without its case and last stops."""
-        known, stems, rest = self.known, {}, {".", ","} - self.known.keys()
+    def learn(self, parts: list[str]) -> None:
+        """Remember the ids of parts of a text; a plain word is learned without its last stop."""
+        known, stems, rest = self.known, {}, {stop for stop in STOPS if stop not in self.known}
         for part in parts:
-            stem = part.rstrip(".,")
-            if stem.isalpha() and len(part) - len(stem) < 2:
-                if stem.isascii():
-                    stems[part] = stem.lower()
-                    continue
-                if stem.islower() and is_normalized("NFC", stem):
-                    stems[part] = stem
-                    continue
-            rest.add(part)
-        self._learn_words(list(set(stems.values()) - known.keys()))
+            stem = part[:-1] if part[-1:] in STOPS else part
+            if stem.isalpha() and (stem.isascii() or stem.islower() and is_normalized("NFC", stem)):
+                stems[part] = stem
+            else:
+                rest.add(part)
+        self._learn_words([stem for stem in set(stems.values()) if stem not in known])
         others = list(rest)
         for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
         for part, stem in stems.items():
-            known[part] = known[stem] + known[part[-1]] if part[-1] in ".," else known[stem]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        need = set().union(*parts) - self.known.keys() if parts else set()
-        if need:
+            if part != stem:
+                known[part] = known[stem] + known[part[-1]]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text; a null text has none. Each different part is looked up once."""
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = parts.flatten()
+        words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        if need := [word for word in different if word not in self.known]:
             if len(self.known) + len(need) > REMEMBERED:
-                need = set().union(*parts)
+                need = different
                 self.known.clear()
             self.learn(need)
-        for words in parts:
-            yield b"".join(map(self.known.__getitem__, words))
+        found = [self.known[word] for word in different]
+        ids, lengths = np.frombuffer(b"".join(found), dtype="<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        row = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[row])])
+        # Where each part's ids start among the different ones, less where they go.
+        shift = (np.cumsum(lengths) - lengths)[row] - ends[:-1]
+        stream = ids[np.repeat(shift, lengths[row]) + np.arange(ends[-1])]
+        cuts = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])].tolist()
+        for begin, end in pairwise(cuts):
+            yield stream[begin:end].tobytes()
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -106,6 +119,15 @@ def worker_tokenizer(definition: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
+def text_blocks(batch: pa.RecordBatch, size: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes of text, or one longer text, each."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+    for begin, end in pairwise(cuts):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
+
+
 def tokenise(docs: DataFrame, definition: str, size: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
     """Pieces of at most ``size`` ids, with each piece's rank among those of its length in its task."""
     ship_package(docs.sparkSession)
@@ -116,10 +138,9 @@ def tokenise(docs: DataFrame, definition: str, size: int = SEQUENCE, keep_ids: b
         tokenizer, part = worker_tokenizer(shared.value), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                texts = [x or "" for x in batch["text"].slice(at, 256).to_pylist()]
+            for block in text_blocks(batch):
                 rows = []
-                for doc, ids in zip(batch["doc_id"].slice(at, 256).to_pylist(), tokenizer.encode(texts), strict=True):
+                for doc, ids in zip(block["doc_id"].to_pylist(), tokenizer.encode(block["text"]), strict=True):
                     ids += END
                     for k, start in enumerate(range(0, len(ids), 4 * size)):
                         piece = ids[start : start + 4 * size]
