@@ -1,5 +1,6 @@
 """Odd input that must not lose, move or delete data."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from tests import model
 from tests.helpers import envelope, reading, records
 from vitalstream.functions.time import event_time_from_created
 from vitalstream.operators.archive import verify_archive_checksums
+from vitalstream.operators.decode import decode_readings
 from vitalstream.operators.windows import process_window
 from vitalstream.plans import alert_storage, alerting, archiving, readings, streams, validating
 from vitalstream.plans.alert_job import run_spike_alert_job
@@ -54,6 +56,14 @@ def test_objects_stay_in_their_folder(scratch_dir):
         assert [f.base_name for f in fs.get_file_info(FileSelector(f"{base}/a"))] == ["b"]
 
 
+def test_numbers_in_text_fields_keep_their_json_text(spark):
+    # Made-up rooms sent as numbers.
+    rooms = [7, 7.0, 7.5, 100.0, 1e30, 10**25, 10**40, -0.0, True, None]
+    got = decode_readings(records(spark, [envelope(reading(1, 0.5, room=room)) for room in rooms])).collect()
+    assert {r.offset: None if r.room is None else json.loads(r.room) for r in got} == dict(enumerate(rooms))
+    assert {r.offset: r.room for r in got if r.offset < 4} == {0: "7", 1: "7.0", 2: "7.5", 3: "100.0"}
+
+
 def test_windows_may_give_no_rows(spark):
     rows = spark.range(25_000).selectExpr("cast(id % 3 as string) monitor_id", "timestamp_millis(id * 100) event_time", "1.0D ecg_signal")
     assert process_window(rows, lambda key, window: [], "n long").count() == 0

@@ -1,6 +1,6 @@
 """Column expressions used across operators."""
 
-from vitalstream.functions.json import as_text, is_json_null, json_kind, member, strict_json
+from vitalstream.functions.json import as_text, is_json_null, member, member_text, strict_json
 from vitalstream.functions.signal import is_finite, to_float32
 from vitalstream.functions.time import (
     epoch_millis,
@@ -17,9 +17,9 @@ __all__ = [
     "event_time_from_created",
     "is_finite",
     "is_json_null",
-    "json_kind",
     "label_time",
     "member",
+    "member_text",
     "strict_json",
     "to_float32",
     "utc_label",

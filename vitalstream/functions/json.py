@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_LITERAL = r"^-?[0-9]+$"
+# VARIANT types shared by integers beyond 64 bits and numbers written with a fraction or exponent.
+WHOLE_NUMBER = r"^(DECIMAL\([0-9]+,0\)|DOUBLE)$"
 
 def strict_json_parts(text: Column) -> tuple[Column, Column]:
     """The two halves of ``strict_json``: the parsed wrapper and the digest.
@@ -55,32 +58,6 @@ def is_json_null(v: Column) -> Column:
     return F.is_variant_null(v)
 
 
-def json_kind(v: Column) -> Column:
-    """Coarse JSON kind of a VARIANT: object, array, string, integer, number,
-    boolean or null; SQL null for a SQL null input.
-
-    ``integer`` is an integer literal (no fraction or exponent): Spark types it
-    BIGINT, or DECIMAL(p,0) beyond 64 bits. A fractional literal with a zero
-    fraction (``500.0``) also normalises to DECIMAL(p,0) but stays within the
-    64-bit range, which is how the two are told apart.
-    """
-    t = F.schema_of_variant(v)
-    as_dec = F.try_variant_get(v, "$", "decimal(38,0)")
-    big = (as_dec > F.lit(9223372036854775807)) | (as_dec < F.lit(-9223372036854775808))
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), F.when(F.coalesce(big, F.lit(False)), "integer").otherwise("number"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-        .otherwise("other")
-    )
-
-
 def as_text(v: Column) -> Column:
     """Text of a JSON value: strings verbatim, other values as JSON text,
     JSON null as SQL null."""
@@ -89,6 +66,16 @@ def as_text(v: Column) -> Column:
     )
 
 
-def json_text(v: Column) -> Column:
-    """JSON text of a value (strings keep their quotes); SQL null stays null."""
-    return F.to_json(v)
+def member_text(v: Column, text: Column, path: str) -> Column:
+    """``as_text`` of the member ``v`` at ``path`` of the JSON ``text``, which
+    also tells ``7.0`` from ``7`` and keeps integers of any size.
+
+    The text is read again only for the numbers whose VARIANT leaves this open.
+    """
+    t = F.schema_of_variant(v)
+    literal = F.get_json_object(text, path)
+    return (
+        F.when(t == "DOUBLE", literal)
+        .when(t.rlike(WHOLE_NUMBER), F.when(literal.rlike(INTEGER_LITERAL), literal).otherwise(F.concat(F.to_json(v), F.lit(".0"))))
+        .otherwise(as_text(v))
+    )

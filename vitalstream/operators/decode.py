@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.config import READING_FIELDS
-from vitalstream.functions.json import as_text, member, strict_json_from_parts, strict_json_parts
+from vitalstream.functions.json import member, member_text, strict_json_from_parts, strict_json_parts
 from vitalstream.functions.signal import is_finite, to_float32
 from vitalstream.functions.time import event_time_from_created
 from vitalstream.operators.fence import fence
@@ -119,6 +119,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         doc.isNotNull().alias("_json"),
         *[member(doc, f"$.payload.{k}").alias(f"_{k}") for k in READING_FIELDS],
     )
+    field_text = lambda k: member_text(F.col(f"_{k}"), F.col("value").cast("string"), f"$.payload.{k}")
     all_present = None
     for k in READING_FIELDS:
         present = F.col(f"_{k}").isNotNull()
@@ -128,9 +129,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         "_utf8",
         "_json",
         all_present.alias("_fields"),
-        *[as_text(F.col(f"_{k}")).alias(k) for k in ("monitor_id", "patient_id", "room", "created")],
+        *[field_text(k).alias(k) for k in ("monitor_id", "patient_id", "room", "created")],
         _signal_raw(F.col("_ecg_signal")).alias("_signal_raw"),
-        as_text(F.col("_lead")).alias("lead"),
+        field_text("lead").alias("lead"),
         _rate(F.col("_sampling_rate")).alias("sampling_rate"),
     )
     stage = stage.select(
