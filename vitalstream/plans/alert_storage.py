@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.config import ALERT_TABLE
-from vitalstream.operators import alert_store, envelope
+from vitalstream.operators import alert_review, alert_store, envelope
+from vitalstream.operators.alerts import spike_alerts
 from vitalstream.session import run_dir
 from vitalstream.sources.records import read_records, read_table
 from vitalstream.sources.sql_tables import SqlTable
@@ -85,3 +86,14 @@ def alert_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Stored alert rows whose window has a different latest record on the
     alert topic, for review before an upsert replaces them."""
     return alert_store.reconcile(_alerts(spark, folder), read_table(spark, folder, "stored_alerts"))
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjoining spike windows of a monitor as one episode, so that staff see
+    each event once."""
+    return alert_review.alert_episodes(_alerts(spark, folder))
+
+
+def spike_alert_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed, unfounded and wrong alerts on the alert topic."""
+    return alert_review.audit_alerts(spike_alerts(read_records(spark, folder)), _alerts(spark, folder))

@@ -14,7 +14,9 @@ from vitalstream.config import ALERT_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
 from vitalstream.operators import decode, lateness, silence, windows
 from vitalstream.operators.alerts import spike_filter as filter_spikes
 from vitalstream.operators.archive import archive_columns
+from vitalstream.session import run_dir
 from vitalstream.sources import records as rec
+from vitalstream.sources.landing import land_records, landing_report
 from vitalstream.sources.records import POSITION, distinct_positions, on_topics
 
 
@@ -27,6 +29,13 @@ def raw_record_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rec.raw_record_scan(_records(spark, folder))
 
 
+def topic_landing(spark: SparkSession, folder: str, kafka_servers: str | None = None) -> DataFrame:
+    """Land the raw records of every reading topic in a table and report what
+    each partition holds; with ``kafka_servers`` the live topics are read."""
+    source = rec.read_kafka(spark, kafka_servers) if kafka_servers else rec.read_table(spark, folder, "ecg_records")
+    return landing_report(land_records(spark, source, f"{run_dir(spark, 'topic_landing')}/records"))
+
+
 def topic_source(spark: SparkSession, folder: str, topic: str = ICU_TOPIC) -> DataFrame:
     """The ICU reading topic as text records."""
     return rec.topic_source(_records(spark, folder), topic)

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstream.config import ALERT_TABLE
+from vitalstream.functions.time import utc_wall_time
 from vitalstream.plans.alert_storage import seeded_alert_table
 from vitalstream.session import run_dir
 from vitalstream.sources.records import RECORD_SCHEMA, read_records, read_table, stream_records
 from vitalstream.streaming import jobs
 
+# Where the restarted archive stream is stopped: half a minute into a window (UTC).
+ARCHIVE_STOP = "2026-03-02 09:00:30"
+
 
 def spike_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The spike-alert job as a stream: closed windows' alerts, emitted once."""
@@ -42,6 +46,27 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_batches(spark, f"{work}/files", jobs.FILES_SCHEMA)
 
 
+def archive_stream_resume(spark: SparkSession, folder: str, stop: str = ARCHIVE_STOP) -> DataFrame:
+    """Stop the patient archive stream in mid-minute and restart it.
+
+    Records appended to the topic before ``stop`` (UTC) are the first run's
+    input, the rest the second's. Returns every file with the run that wrote it.
+    """
+    work = run_dir(spark, "archive_stream_resume")
+    records = read_table(spark, folder, "ecg_records").select(*RECORD_SCHEMA.fieldNames())
+    before = F.col("timestamp") < utc_wall_time(F.lit(stop))
+    last_batches = []
+    for number, part in enumerate([before, ~before], 1):
+        records.where(part).write.mode("append").parquet(f"{work}/landing")
+        stream = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{work}/landing")
+        run = jobs.run_until_consumed(jobs.start_archive(stream, work))
+        jobs.write_metrics(spark, run, f"{work}/metrics/run={number}")
+        files = spark.read.schema(f"{jobs.FILES_SCHEMA}, batch_id long").parquet(f"{work}/files")
+        last_batches.append(files.agg(F.max("batch_id")).first()[0])
+    run_number = F.when(F.col("batch_id") <= F.lit(last_batches[0]), 1).otherwise(2)
+    return files.withColumn("run", run_number).drop("batch_id")
+
+
 def archive_by_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The flat monitor archive, writing each monitor's minute once it closes."""
     work = run_dir(spark, "archive_by_monitor_stream")

@@ -103,6 +103,19 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str | list
     return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic_pattern: str = ".*_room") -> DataFrame:
+    """All records that Kafka holds now in the topics matching ``topic_pattern``,
+    from the earliest offset (needs the spark-sql-kafka package)."""
+    reader = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribePattern", topic_pattern)
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+    )
+    return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
+
+
 def distinct_positions(records: DataFrame) -> DataFrame:
     """One row per record position.
 
