@@ -6,6 +6,7 @@ import pytest
 
 from tests import model
 from tests.conftest import folders
+from tests.helpers import records
 from vitalstream.operators import alert_store
 from vitalstream.plans import alert_storage
 from vitalstream.sources.records import read_records, read_table
@@ -21,6 +22,16 @@ def test_decode_alerts_match_model(spark, folder):
     assert got == Counter(model.decoded_alerts(folder))
 
 
+def test_numbers_in_text_fields_keep_their_json_text(spark):
+    # Alerts made up for the test.
+    alert = '{"monitor_id": 7.0, "patient_id": 12345678901234567890123, "room": 7, "alert_type": "x", "max_ecg_signal": 3}'
+    legacy = '{"monitor_id": "m", "room": 1.0, "max_ecg_sinal": 3}'
+    wrapped = '{"schema": {}, "payload": ' + alert + "}"
+    decoded = alert_store.decode_alerts(records(spark, [v.encode() for v in (alert, wrapped, legacy)])).orderBy("offset")
+    typed = ("7.0", "12345678901234567890123", "7")
+    assert [tuple(r) for r in decoded.select("monitor_id", "patient_id", "room").collect()] == [typed, typed, ("m", "1.0", None)]
+
+
 @pytest.mark.parametrize("folder", folders())
 def test_sink_appends_only_new_windows_once(spark, folder, scratch_dir):
     appended = {tuple(r) for r in alert_storage.alert_jdbc_sink(spark, folder).collect()}

@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstream.functions.json import as_text, member, strict_json_from_parts, strict_json_parts
+from vitalstream.functions.json import member, member_text, strict_json_from_parts, strict_json_parts
 from vitalstream.operators.fence import fence
 from vitalstream.sources.records import POSITION, distinct_positions
 
@@ -47,11 +47,12 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     st = st.select(
         *POSITION,
         "timestamp",
+        "value",
         F.is_valid_utf8("_text").alias("_utf8"),
         wrapped.alias("_w"),
         digest.alias("_h"),
     )
-    st = st.select(*POSITION, "timestamp", F.when(F.col("_utf8"), strict_json_from_parts(F.col("_w"), F.col("_h"))).alias("_doc"))
+    st = st.select(*POSITION, "timestamp", "value", F.when(F.col("_utf8"), strict_json_from_parts(F.col("_w"), F.col("_h"))).alias("_doc"))
     doc = F.col("_doc")
     payload = member(doc, "$.payload")
     is_env = member(doc, "$.schema").isNotNull() & _is_object(payload) & member(payload, "$.max_ecg_signal").isNotNull()
@@ -59,6 +60,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         st.select(
             *POSITION,
             "timestamp",
+            "value",
             "_doc",
             _is_object(doc).alias("_obj"),
             member(doc, "$.max_ecg_sinal").isNotNull().alias("_legacy"),
@@ -74,16 +76,22 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     )
     st = fence(st.select("*", layout.alias("_layout")).where(F.col("_layout").isNotNull()))
     src = F.when(F.col("_layout") == "enveloped", member(F.col("_doc"), "$.payload")).otherwise(F.col("_doc"))
-    st = st.select(*POSITION, "timestamp", "_layout", src.alias("_o"))
+    st = st.select(*POSITION, "timestamp", "value", "_layout", src.alias("_o"))
     o = F.col("_o")
     legacy = F.col("_layout") == "legacy"
+
+    def field_text(name: str) -> Column:
+        value, text = member(o, f"$.{name}"), F.col("value").cast("string")
+        inner = member_text(value, text, f"$.payload.{name}")
+        return F.when(F.col("_layout") == "enveloped", inner).otherwise(member_text(value, text, f"$.{name}"))
+
     decoded = st.select(
         *POSITION,
         "timestamp",
-        as_text(member(o, "$.monitor_id")).alias("monitor_id"),
-        F.when(legacy, as_text(member(o, "$.room"))).otherwise(as_text(member(o, "$.patient_id"))).alias("patient_id"),
-        F.when(legacy, F.lit(None).cast("string")).otherwise(as_text(member(o, "$.room"))).alias("room"),
-        as_text(member(o, "$.alert_type")).alias("alert_type"),
+        field_text("monitor_id").alias("monitor_id"),
+        F.when(legacy, field_text("room")).otherwise(field_text("patient_id")).alias("patient_id"),
+        F.when(legacy, F.lit(None).cast("string")).otherwise(field_text("room")).alias("room"),
+        field_text("alert_type").alias("alert_type"),
         F.when(legacy, _number(member(o, "$.max_ecg_sinal"), "double"))
         .otherwise(_number(member(o, "$.max_ecg_signal"), "double"))
         .alias("max_ecg_signal"),

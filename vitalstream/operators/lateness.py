@@ -5,9 +5,9 @@ before it (arrival order: broker timestamp, partition, offset). The reading
 is late when its window has already ended at that watermark.
 
 The running maximum over the global arrival order is computed without a
-single-partition window: arrival time is cut into fixed chunks, each chunk's
-maximum is prefixed over the (small) chunk table, and inside a chunk a window
-partitioned by chunk supplies the running maximum of earlier rows.
+single-partition window over them: arrival time is cut into hours and these into
+chunks. Windows inside a chunk and inside an hour give the running maximum
+there; only the table of hours is walked as a whole.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.config import ALERT_WINDOW_MS
 
+HOUR_MS = 3_600_000
 ARRIVAL = ("timestamp", "partition", "offset")
 
 
@@ -30,12 +31,13 @@ def prior_max_event_ms(readings: DataFrame, chunk_ms: int = 1000) -> DataFrame:
         "_chunk", F.floor(F.unix_millis("timestamp") / F.lit(chunk_ms)).cast("long")
     )
     chunks = r.groupBy("_chunk").agg(F.max("_event_ms").alias("_chunk_max"))
-    before_chunk = chunks.select(
-        "_chunk",
-        F.max("_chunk_max")
-        .over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_chunk"),
-    )
+    chunks = chunks.withColumn("_hour", F.floor(F.col("_chunk") * F.lit(chunk_ms) / F.lit(HOUR_MS)))
+    in_hour = Window.partitionBy("_hour").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = chunks.groupBy("_hour").agg(F.max("_chunk_max").alias("_hour_max"))
+    hours = hours.select("_hour", F.max("_hour_max").over(earlier_hours).alias("_before_hour"))
+    before_chunk = chunks.withColumn("_before_in_hour", F.max("_chunk_max").over(in_hour)).join(hours, "_hour")
+    before_chunk = before_chunk.select("_chunk", F.greatest("_before_in_hour", "_before_hour").alias("_before_chunk"))
     in_chunk = Window.partitionBy("_chunk").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
     r = r.withColumn("_before_in_chunk", F.max("_event_ms").over(in_chunk))
     r = r.join(before_chunk, "_chunk", "left")
