@@ -12,7 +12,7 @@ from tests.llm.texts import documents, invented_texts
 from vitalstream.llm.packing import pack_documents, plan_sequences, word_vocabulary
 from vitalstream.llm.search import top_vectors
 from vitalstream.llm.sharding import permute, shard_documents
-from vitalstream.llm.url_trust import judge_pages
+from vitalstream.llm.url_trust import host_links, judge_pages
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 17, 1000, 4097])
@@ -100,6 +100,17 @@ def test_rules_come_first_and_links_decide_the_rest(spark):
     }
 
 
+def test_hosts_are_tied_through_domains_without_pages(spark):
+    hosts = ["a.x.com", "b.x.com", "y.com", "10.0.0.1", "11.0.0.1", "m.z.com:80"]
+    pages = spark.createDataFrame([(h, '<a href="/in">in</a>') for h in hosts], "host string, html string")
+    ties = {(r.host, r.to, r.links) for r in host_links(pages, pages.select("host")).collect()}
+    pairs = [("a.x.com", "x.com"), ("b.x.com", "x.com"), ("m.z.com:80", "z.com:80")]
+    assert ties == {(*p, 1) for p in pairs} | {(*p[::-1], 1) for p in pairs}
+    urls = [(k, f"http://a.x.com/de/{k}", "") for k in range(9)] + [(9, "http://b.x.com/en/", ""), (10, "http://y.com/en/", "")]
+    got = {r.page_id: r for r in judge_pages(spark.createDataFrame(urls, "page_id long, url string, html string")).collect()}
+    assert (got[9].verdict, got[10].verdict) == ("block", "allow") and got[9].distrust > 0 == got[10].distrust
+
+
 def test_pipeline_keeps_the_columns_until_it_packs(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, count = docs.columns, docs.count()

@@ -25,6 +25,9 @@ RULES = [
 ]
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
+#: A domain below a top-level one, with or without a port.
+OWNED = r"[^.]\.[^.:]*[^.:0-9][^.:]*(:[0-9]*)?$"
+
 
 def _host_of(rest: Column) -> Column:
     return F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
@@ -49,15 +52,16 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """Weighted edges between hosts: their pages' links, and ties between a host and the hosts above it.
 
     Links within a host say nothing about others and are left out. A tie counts
-    as one link each way and exists where both hosts have pages.
+    as one link each way. The host above needs no pages of its own: it connects
+    the hosts below it. Top-level domains and parts of numeric addresses have no
+    common owner and tie nothing.
     """
     target = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
     links = pages.where(F.col("html").contains("//")).select("host", target.alias("link"))
     links = links.select("host", _host_of(F.regexp_replace("link", r"^(?i)(https?:)?//", "")).alias("to"))
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(2), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    ties = hosts.where(F.size(labels) > 1).select("host", F.explode(above).alias("to"))
-    ties = ties.join(hosts.select(F.col("host").alias("to")), "to").select("host", "to")
+    ties = hosts.where(F.size(labels) > 1).select("host", F.explode(above).alias("to")).where(F.col("to").rlike(OWNED))
     edges = links.unionByName(ties).unionByName(ties.select(F.col("to").alias("host"), F.col("host").alias("to")))
     return edges.where("host <> to and to <> ''").groupBy("host", "to").agg(F.count("*").alias("links"))
 
