@@ -38,6 +38,14 @@ def test_probabilities_of_a_model_add_up_to_one(spark):
         assert 2.0 ** model.log_probabilities(runs)[:, 0] @ np.ones(len(letters)) == pytest.approx(1, abs=0.2)
 
 
+def test_a_small_language_keeps_its_runs_beside_a_large_one(spark):
+    runs = pack(np.array([*map(ord, "abracadabra")], dtype=np.uint64))
+    small = spark.createDataFrame([(f"small{k}", int(run), 1) for k in range(9) for run in runs], "lang string, run long, times long")
+    model = fit(small.union(spark.range(900_000).selectExpr("'large'", "id * 7919 + 1", "2L")))
+    assert model.languages[1:] == [f"small{k}" for k in range(9)]
+    assert (model.log_probabilities(runs)[:, 1:] > -3).all()
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rows = invented_languages()
     odd = [(1000, None, "aa", "s"), (1001, "12 34", "aa", "s"), (1002, "qxzjw vkqxj wzqkx jqxzv " * 9, None, "s")]

@@ -2,14 +2,14 @@
 
 Texts are seen as lower-case letters with one blank between words; everything
 that is not a letter counts as a blank. A model holds one or several languages.
-Its probabilities lie in arrays sorted by the hash of the characters, one array
-for each length, with a column for each language.
+Each has its own arrays of probabilities, sorted by the hash of the characters,
+one array for each length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +22,6 @@ from vitalstream.llm.words import mix, slices, utf8
 
 ORDER = 4
 BITS = np.uint64(16)
-#: Numbers that a model may hold, 4 bytes each. Beyond that the rarest characters runs are left out of it.
-MOST = 16_000_000
 
 
 @lru_cache
@@ -115,86 +113,97 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
-class CharacterModel:
-    """Log2 probabilities by length of run: sorted hashes, and a row of languages for each."""
+class Probabilities:
+    """Log2 probabilities of one language by length of run: sorted hashes, and a number for each."""
 
-    languages: list[str]
-    runs: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    rest: np.ndarray
+    rest: float
+    runs: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
-    def log_probabilities(self, packed: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """For each run, the log2 probability of its last character after the others."""
+    def look_up(self, packed: np.ndarray, order: int = ORDER) -> np.ndarray:
         if order == 0:
-            return np.broadcast_to(self.rest, (len(packed), len(self.languages)))
+            return np.full(len(packed), self.rest, dtype=np.float32)
         keys, values = self.runs[order - 1]
         at, there = _find(keys, mix(packed))
-        out = values[at] if len(values) else np.zeros((len(packed), len(self.languages)), dtype=np.float32)
+        out = values[at]
         if not there.all():
             missing = packed[~there]
-            shorter = self.log_probabilities(missing & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+            shorter = self.look_up(missing & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
             keys, values = self.contexts[order - 1]
             at, known = _find(keys, mix(missing >> BITS))
-            out[~there] = shorter + (np.where(known[:, None], values[at], 0) if len(values) else 0)
+            out[~there] = shorter + np.where(known, values[at], 0)
         return out
 
+
+@dataclass
+class CharacterModel:
+    """The probabilities of each language; none depends on the runs of another."""
+
+    languages: list[str]
+    tables: list[Probabilities]
+
+    @property
+    def rest(self) -> np.ndarray:
+        """Log2 probability of a character that a language has never seen."""
+        return np.array([table.rest for table in self.tables])
+
+    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
+        """For each run and language, the log2 probability of its last character after the others."""
+        return np.stack([table.look_up(packed) for table in self.tables], axis=1)
+
     def cross_entropies(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character of each row under each language, and the row's number of characters."""
         letters, begins = read_letters(column)
         lengths = np.maximum(np.diff(begins) - (ORDER - 1), 0)
+        bits = np.zeros((len(column), len(self.languages)))
         if not len(letters):
-            return np.zeros((len(column), len(self.languages))), lengths
-        sums = np.zeros((len(letters) + 1, len(self.languages)))
-        np.cumsum(self.log_probabilities(pack(letters)), axis=0, out=sums[ORDER:], dtype=float)
-        bits = sums[begins[:-1]] - sums[begins[:-1] + lengths]
+            return bits, lengths
+        different, place = np.unique(pack(letters), return_inverse=True)
+        sums = np.zeros(len(letters) + 1)
+        for k, table in enumerate(self.tables):
+            np.cumsum(table.look_up(different)[place], out=sums[ORDER:], dtype=float)
+            bits[:, k] = sums[begins[:-1]] - sums[begins[:-1] + lengths]
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
-def fit(counts: DataFrame, most: int = MOST) -> CharacterModel:
-    """Fit a model to the counts of :func:`count_runs`.
-
-    All counts enter the discounts. If there are more runs than the model may
-    hold, those below the least sufficient count are left to the smoothing.
-    """
-    counts = stage(counts, "character-runs")
-    spread = counts.groupBy("lang", F.least("times", F.lit(10_000)).alias("times")).agg(F.count("*").alias("runs")).toPandas()
-    languages = sorted(spread["lang"].unique())
-    if not languages:
-        return CharacterModel([], [], [], np.zeros(0))
-    above = spread.groupby("times")["runs"].sum().sort_index(ascending=False).cumsum()
-    least = int(above[above * len(languages) * 2 <= most].index.min()) if (above * len(languages) * 2 <= most).any() else 10_000
-    table = counts.where(F.col("times") >= least).toPandas()
-    packed = table["run"].to_numpy().view(np.uint64)
-    lang = np.searchsorted(languages, table["lang"].to_numpy().astype(str))
-    times = table["times"].to_numpy(dtype=float)
-    levels = []
-    for order in range(ORDER, 0, -1):
-        levels.append((packed, lang, times))
-        pair, place = np.unique(np.stack([packed & np.uint64((1 << 16 * (order - 1)) - 1), lang.astype(np.uint64)]), axis=1, return_inverse=True)
-        packed, lang, times = pair[0], pair[1].astype(int), np.bincount(place.ravel()).astype(float)
-    runs, contexts = [], []
-    model = CharacterModel(languages, runs, contexts, np.full(len(languages), -np.log2(len(levels[-1][0]) + 1), dtype=np.float32))
-    for order, (packed, lang, times) in enumerate(reversed(levels), 1):
-        discount = np.full(len(languages), 0.75)
-        for k in range(len(languages)):
-            once, twice = ((times == n)[lang == k].sum() for n in (1, 2))
-            discount[k] = once / (once + 2 * twice) if once and twice else 0.75
+def fit_language(packed: np.ndarray, times: np.ndarray, rest: float) -> Probabilities:
+    """Probabilities from how often each run of one language occurs."""
+    levels = [(packed, times.astype(float))]
+    for order in range(ORDER - 1, 0, -1):
+        packed, kinds = np.unique(packed & np.uint64((1 << 16 * order) - 1), return_counts=True)
+        levels.append((packed, kinds.astype(float)))
+    made = Probabilities(rest)
+    for order, (packed, times) in enumerate(reversed(levels), 1):
+        once, twice = (times == 1).sum(), (times == 2).sum()
+        discount = once / (once + 2 * twice) if once and twice else 0.75
         context, place = np.unique(packed >> BITS, return_inverse=True)
-        shape = (len(context), len(languages))
-        cell = place * shape[1] + lang
-        total = np.bincount(cell, times, shape[0] * shape[1]).reshape(shape)
-        kinds = np.bincount(cell, minlength=shape[0] * shape[1]).reshape(shape)
-        left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        keys, where = np.unique(packed, return_inverse=True)
-        shorter = model.log_probabilities(keys & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-        of = np.searchsorted(context, keys >> BITS)
-        chance = left[of] * np.exp2(shorter)
-        chance[where, lang] += (times - discount[lang]) / total[of[where], lang]
-        for part, names, values in ((runs, keys, chance), (contexts, context, left)):
+        total = np.bincount(place, times)
+        left = discount * np.bincount(place) / total
+        shorter = made.look_up(packed & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+        chance = left[place] * np.exp2(shorter) + (times - discount) / total[place]
+        for part, names, values in ((made.runs, packed, chance), (made.contexts, context, left)):
             hashes = mix(names)
             order_by = np.argsort(hashes)
             part.append((hashes[order_by], np.log2(values[order_by]).astype(np.float32)))
-    return model
+    return made
+
+
+def fit(counts: DataFrame) -> CharacterModel:
+    """Fit a model to all counts of :func:`count_runs`.
+
+    Languages are fitted one after another, so the driver holds the counts of
+    one language at a time. The model takes 12 bytes for each run of a language,
+    and somewhat more for its shorter runs and contexts.
+    """
+    counts = stage(counts, "character-runs")
+    letters = counts.select("lang", F.col("run").bitwiseAND(0xFFFF).alias("letter")).distinct().groupBy("lang").count().collect()
+    rest = -float(np.log2(sum(r["count"] for r in letters) + 1))
+    languages = sorted(r["lang"] for r in letters)
+    tables = []
+    for name in languages:
+        table = counts.where(F.col("lang") == name).select("run", "times").toArrow()
+        tables.append(fit_language(table["run"].to_numpy().view(np.uint64), table["times"].to_numpy(), rest))
+    return CharacterModel(languages, tables)
 
 
 def fold(doc_id: str = "doc_id") -> Column:
