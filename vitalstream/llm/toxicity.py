@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,8 @@ BEAM = 16
 LABELLED = 400_000
 THRESHOLD = 0.7
 
-_APART = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_\-][^\W_]){3,}(?![^\W_])")
+_APART = re.compile(r"(?<![^\W_])[^\W_](?:(?:\s+|[.*_\-])[^\W_]){3,}(?![^\W_])")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(]|[0-9@$|+(][^\W\d_]|([^\W\d_])\1\1")
 _REMEMBERED = 1_000_000
 
 
@@ -47,6 +47,8 @@ class Restorer:
     known: dict[int, float] = field(default_factory=dict)
 
     def bits(self, run: int) -> float:
+        if not self.model.languages:
+            return 0.0
         if run not in self.known:
             self.known[run] = -float(self.model.log_probabilities(np.array([run], dtype=np.uint64))[0, 0])
         return self.known[run]
@@ -82,30 +84,57 @@ class ToxicityModel:
     restorer: Restorer
     evidence: dict[str, float] = field(default_factory=dict)
     steps: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.array([-9.0, 9.0]), np.array([0.0, 1.0])))
-    known: dict[str, frozenset[str] | float] = field(default_factory=dict)
+    known: dict[str, tuple[float, list[str]]] = field(default_factory=dict)
+    beginnings: set[str] = field(default_factory=set)
+
+    def learn(self, evidence: dict[str, float]) -> None:
+        """Take over the evidence, and how its words may begin before a blank cuts them."""
+        self.evidence = evidence
+        self.beginnings = {x[:k] for x in evidence for k in range(1, len(x.rstrip("$")))}
+        self.known.clear()
 
     def words(self, part: str) -> list[str]:
-        """Words of a part of lower-case text, restored if it looks disguised."""
-        part = part.strip(".,;:!?\"'()[]")
-        return _LETTERS.findall(self.restorer.restore(part) if _DISGUISED.search(part) else part)
+        """Words of a part of lower-case text as restored, then those as written."""
+        restored = _LETTERS.findall(self.restorer.restore(part))
+        return restored + [x for x in _LETTERS.findall(part) if x not in restored]
 
     def parts(self, text: str) -> set[str]:
         """Distinct parts of a text between blanks; letters set apart form one part."""
         text = text.lower()
-        return {*text.split(), *(self.restorer.restore(m) for m in _APART.findall(text))}
+        return {*text.split(), *(self.restorer.restore(" ".join(m.split())) for m in _APART.findall(text))}
+
+    def weigh(self, words: list[str]) -> float:
+        """The greatest evidence that any of the words gives."""
+        return max((self.evidence.get(x, -9.0) for word in words for x in features(word)), default=-9.0)
+
+    def read(self, part: str) -> tuple[float, list[str]]:
+        """Evidence and restored words of a part; each different part is decoded once."""
+        found = self.known.get(part)
+        if found is None:
+            found = self.known[part] = (self.weigh(self.words(part)), _LETTERS.findall(self.restorer.restore(part)))
+        return found
+
+    def strongest_cut(self, parts: list[str]) -> float:
+        """The greatest evidence of words that blanks cut into neighbouring parts.
+
+        Only a part that begins a word with evidence can be the first of these.
+        The decoder decides whether the blanks belong there.
+        """
+        best = -9.0
+        for k, part in enumerate(parts):
+            word, end = (self.read(part)[1] or [""])[-1], k + 1
+            while word in self.beginnings and end < len(parts) and (following := self.read(parts[end])[1]):
+                word, end = word + following[0], end + 1
+                if self.weigh([word]) > best and word in self.read(" ".join(parts[k:end]))[1]:
+                    best = self.weigh([word])
+        return best
 
     def strongest(self, text: str) -> float:
         """The greatest evidence that any word of the text gives."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        best = -9.0
-        for part in self.parts(text):
-            found = self.known.get(part)
-            if found is None:
-                found = max((self.evidence.get(x, -9.0) for word in self.words(part) for x in features(word)), default=-9.0)
-                self.known[part] = found
-            best = max(best, found)
-        return best
+        best = max((self.read(part)[0] for part in self.parts(text)), default=-9.0)
+        return max(best, self.strongest_cut(text.lower().split()))
 
     def score(self, text: str | None) -> float:
         return float(np.interp(self.strongest(text or ""), *self.steps))
@@ -123,6 +152,7 @@ def learn_words(labelled: DataFrame, model: ToxicityModel, least: int = 3) -> di
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[str] = set()
         found: tuple[Counter, Counter] = (Counter(), Counter())
+        words_of = lru_cache(_REMEMBERED)(shared.value.words)
 
         def out() -> pa.RecordBatch:
             names = list(found[0].keys() | found[1].keys())
@@ -136,7 +166,7 @@ def learn_words(labelled: DataFrame, model: ToxicityModel, least: int = 3) -> di
                 if text in seen:  # a text that many documents copy says no more than one
                     continue
                 seen.add(text)
-                words = {word for part in shared.value.parts(text) for word in shared.value.words(part)}
+                words = {word for part in shared.value.parts(text) for word in words_of(part)}
                 found[toxic].update({x for word in words for x in features(word)})
                 if len(found[0]) > 500_000:
                     yield out()
@@ -185,8 +215,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     share = min(1.0, most / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
     labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most `most` rows of 12 bytes
-    model.evidence = learn_words(labelled.where(fold() == 0), model)
-    model.known.clear()
+    model.learn(learn_words(labelled.where(fold() == 0), model))
     model.steps = calibrate(labelled.where(fold() == 2), model)
     return model
 
