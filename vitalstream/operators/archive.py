@@ -21,6 +21,7 @@ minute.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from vitalstream.config import ARCHIVE_WINDOW_MS, MONITOR_BUCKET, PATIENT_BUCKET
 from vitalstream.functions.time import label_time, utc_label, utc_wall_time
-from vitalstream.sources.objects import sidecar_column
+from vitalstream.sources.objects import object_place, sidecar_column
 from vitalstream.sources.records import POSITION
 
 ARCHIVE_COLUMNS = ["monitor_id", "patient_id", "room", "timestamp", "ecg_signal", "lead", "sampling_rate"]
@@ -241,6 +242,21 @@ def run_archive(
     return ArchiveResult(files=files, manifest=manifest, published=published, objects_dir=objects_dir)
 
 
+ARCHIVE_FILE_SCHEMA = "monitor_id string, patient_id string, room string, timestamp string, ecg_signal double, lead string, sampling_rate long"
+
+
+def committed_rows(spark: SparkSession, files: DataFrame, objects_dir: str) -> DataFrame:
+    """Rows of the archive objects that ``files`` lists, with their object_name.
+
+    Objects of an unfinished write may lie in the folder too, but are not listed yet.
+    """
+    reader = spark.read.schema(ARCHIVE_FILE_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    base = re.sub(r"^[a-z0-9]+:/+", "/", objects_dir.rstrip("/")) + "/"
+    rows = reader.parquet(objects_dir).select("*", F.substring_index(path, base, -1).alias("_place"))
+    return rows.join(files.select("object_name", object_place(F.col("object_name")).alias("_place")), "_place").drop("_place")
+
+
 # ---------------------------------------------------------------- object listing
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalstream.config import ALERT_WINDOW_MS
+from vitalstream.config import ALERT_WINDOW_MS, SPIKE_THRESHOLD
 
 HOUR_MS = 3_600_000
 ARRIVAL = ("timestamp", "partition", "offset")
@@ -51,3 +51,43 @@ def late_readings(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS, chunk_m
     start = ms - F.pmod(ms, F.lit(length_ms))
     w = prior_max_event_ms(readings.withColumn("start", start), chunk_ms)
     return w.where((F.col("start") + F.lit(length_ms)) <= F.col("watermark_ms"))
+
+
+DELAYS_S = (0, 10, 30, 60, 300, 900)
+
+
+def delay_costs(
+    readings: DataFrame,
+    delays_s: tuple[int, ...] = DELAYS_S,
+    threshold: float = SPIKE_THRESHOLD,
+    length_ms: int = ALERT_WINDOW_MS,
+) -> DataFrame:
+    """What each watermark delay costs: readings lost as late, alerts missed and false alerts.
+
+    ``readings`` hold each record position once. All delays are judged in one
+    pass: per monitor and window the maximum over all readings stands beside the
+    maxima over those that each delay keeps.
+    """
+    ms = F.unix_millis("event_time")
+    arrived = prior_max_event_ms(readings.withColumn("start", ms - F.pmod(ms, F.lit(length_ms))))
+    end = F.col("start") + F.lit(length_ms)
+    lost = {d: F.coalesce(end <= F.col("watermark_ms") - F.lit(d * 1000), F.lit(False)) for d in delays_s}
+    windows = arrived.groupBy("monitor_id", "start").agg(
+        F.max("ecg_signal").alias("peak"),
+        *[F.max(F.when(~lost[d], F.col("ecg_signal"))).alias(f"peak_{d}") for d in delays_s],
+        *[F.sum(lost[d].cast("long")).alias(f"lost_{d}") for d in delays_s],
+    )
+    alerts = lambda peak: F.coalesce(F.abs(F.col(peak)) > F.lit(threshold), F.lit(False))
+    total = lambda x: F.coalesce(F.sum(x.cast("long")), F.lit(0))
+    sums = windows.agg(
+        *[
+            F.struct(
+                F.lit(d).alias("delay_s"),
+                total(F.col(f"lost_{d}")).alias("lost_readings"),
+                total(alerts("peak") & ~alerts(f"peak_{d}")).alias("missed_alerts"),
+                total(~alerts("peak") & alerts(f"peak_{d}")).alias("false_alerts"),
+            ).alias(f"cost_{d}")
+            for d in delays_s
+        ]
+    )
+    return sums.select(F.inline(F.array(*sums.columns)))

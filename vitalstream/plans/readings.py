@@ -92,10 +92,16 @@ def archive_projection(spark: SparkSession, folder: str) -> DataFrame:
     return archive_columns(readings)
 
 
-def _timed_icu(spark: SparkSession, folder: str) -> DataFrame:
+def _timed_icu(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     records = on_topics(_records(spark, folder), ICU_TOPIC)
     parsed = decode.timed(decode.parse_records(records))
-    return distinct_positions(parsed.select(*POSITION, "timestamp", "monitor_id", "event_time"))
+    return distinct_positions(parsed.select(*POSITION, "timestamp", "monitor_id", "event_time", *columns))
+
+
+def late_data_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost readings, missed alerts and false alerts for each watermark delay
+    that the alert stream could wait, to choose one."""
+    return lateness.delay_costs(_timed_icu(spark, folder, "ecg_signal"))
 
 
 def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:

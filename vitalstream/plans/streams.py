@@ -8,10 +8,12 @@ is consumed, and returns what its sinks wrote. On a live topic the same
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.config import ALERT_TABLE
+from vitalstream.config import ALERT_TABLE, ROOM_TOPICS
 from vitalstream.functions.time import utc_wall_time
 from vitalstream.plans.alert_storage import seeded_alert_table
 from vitalstream.session import run_dir
@@ -20,6 +22,17 @@ from vitalstream.streaming import jobs
 
 # Where the restarted archive stream is stopped: half a minute into a window (UTC).
 ARCHIVE_STOP = "2026-03-02 09:00:30"
+# Where the stream of alert strips is stopped: five seconds into a window (UTC).
+STRIP_STOP = "2026-03-02 09:00:05"
+
+
+def landed_in_two_parts(spark: SparkSession, folder: str, work: str, stop: str) -> Iterator[DataFrame]:
+    """A stream over the records appended to the topics before ``stop`` (UTC), then over the rest too."""
+    records = read_table(spark, folder, "ecg_records").select(*RECORD_SCHEMA.fieldNames())
+    before = F.col("timestamp") < utc_wall_time(F.lit(stop))
+    for part in (before, ~before):
+        records.where(part).write.mode("append").parquet(f"{work}/landing")
+        yield spark.readStream.schema(RECORD_SCHEMA).parquet(f"{work}/landing")
 
 
 def spike_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +43,31 @@ def spike_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_batches(spark, f"{work}/alerts", jobs.ALERT_SCHEMA)
 
 
+def spike_alerts_rooms_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The spike-alert stream over both room topics, each with its own watermark.
+
+    A topic that lags behind loses no reading; one that has been silent for 30
+    seconds holds no alert back.
+    """
+    work = run_dir(spark, "spike_alerts_rooms_stream")
+    run = jobs.run_until_consumed(jobs.start_spike_alerts(stream_records(spark, folder), work, ROOM_TOPICS))
+    jobs.write_metrics(spark, run, f"{work}/metrics")
+    return jobs.read_batches(spark, f"{work}/alerts", jobs.ALERT_SCHEMA)
+
+
+def alert_strip_stream(spark: SparkSession, folder: str, stop: str = STRIP_STOP) -> DataFrame:
+    """Every reading behind each spike alert, delivered by a window function on the stream.
+
+    The stream takes the records appended before ``stop`` (UTC), stops within a
+    window, and resumes with the rest.
+    """
+    work = run_dir(spark, "alert_strip_stream")
+    for number, stream in enumerate(landed_in_two_parts(spark, folder, work, stop), 1):
+        run = jobs.run_until_consumed(jobs.start_window_function(stream, work, jobs.alert_strip, jobs.STRIP_SCHEMA))
+        jobs.write_metrics(spark, run, f"{work}/metrics/run={number}")
+    return jobs.read_batches(spark, f"{work}/rows", jobs.STRIP_SCHEMA)
+
+
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor windows emitted once the zero-delay watermark reaches their end."""
     work = run_dir(spark, "stream_watermark")
@@ -53,12 +91,8 @@ def archive_stream_resume(spark: SparkSession, folder: str, stop: str = ARCHIVE_
     input, the rest the second's. Returns every file with the run that wrote it.
     """
     work = run_dir(spark, "archive_stream_resume")
-    records = read_table(spark, folder, "ecg_records").select(*RECORD_SCHEMA.fieldNames())
-    before = F.col("timestamp") < utc_wall_time(F.lit(stop))
     last_batches = []
-    for number, part in enumerate([before, ~before], 1):
-        records.where(part).write.mode("append").parquet(f"{work}/landing")
-        stream = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{work}/landing")
+    for number, stream in enumerate(landed_in_two_parts(spark, folder, work, stop), 1):
         run = jobs.run_until_consumed(jobs.start_archive(stream, work))
         jobs.write_metrics(spark, run, f"{work}/metrics/run={number}")
         files = spark.read.schema(f"{jobs.FILES_SCHEMA}, batch_id long").parquet(f"{work}/files")

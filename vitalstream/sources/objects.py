@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from vitalstream.session import ship_python_code
 
 
+# A first character that hides a file from Spark's readers.
+HIDDEN = re.compile(r"^[._]")
+
+
 def sidecar_text(md5_hex: str, file_name: str) -> str:
     """Sidecar content: digest, two spaces, base name, newline."""
     return f"{md5_hex}  {file_name}\n"
@@ -44,14 +48,26 @@ def filesystem(root: str):
 def object_path(base: str, name: str) -> str:
     """Where the object ``name`` lies under ``base``.
 
-    Names come from message ids. Empty parts are dropped, and parts that a file
-    system would follow upwards are written in escaped form, so that every
-    object stays inside its folder.
+    Names come from message ids. Parts that a file system would drop or follow
+    upwards and those that Spark would take for hidden files are written in
+    escaped form, and so is ``%``: every object stays inside its folder, and
+    different names never share a place.
     """
-    parts = [{".": "%2E", "..": "%2E%2E"}.get(part, part) for part in name.split("/") if part]
+    parts = [HIDDEN.sub(lambda m: f"%{ord(m[0]):X}", part.replace("%", "%25")) or "%" for part in name.split("/")]
     return "/".join([base.rstrip("/"), *parts])
 
 
+def object_place(name: Column) -> Column:
+    """``object_path`` without its base, as a column expression."""
+
+    def escaped(part: Column) -> Column:
+        part = F.replace(part, F.lit("%"), F.lit("%25"))
+        rest = F.substring(part, 2, 1 << 30)
+        return F.when(part == "", "%").when(part.startswith("."), F.concat(F.lit("%2E"), rest)).when(part.startswith("_"), F.concat(F.lit("%5F"), rest)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(name, "/"), escaped), "/")
+
+
 def put(fs, path: str, data: bytes, tags: dict[str, str] | None = None) -> None:
     """Write an object whole or not at all, with its tags where the store keeps any.
 

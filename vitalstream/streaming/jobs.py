@@ -1,40 +1,52 @@
 """Structured Streaming versions of the jobs.
 
-Every job reads topic records as a stream, applies the same operators as the
-batch jobs and writes through ``foreachBatch`` sinks that are idempotent per
-batch id: a replayed micro-batch overwrites what its first attempt wrote (or,
-for the SQL table, finds its windows already stored). Checkpoints keep read
-positions and window state, so a stopped job resumes where it stopped.
+Jobs that window readings first take the topic in (``streaming.intake``): every
+record is decoded once, and readings whose window has closed are set aside. All
+jobs write through ``foreachBatch`` sinks that are idempotent per batch id: a
+replayed micro-batch finds what its first attempt published (or, for the SQL
+table, its windows already stored). Checkpoints keep read positions and window
+state, so a stopped job resumes where it stopped.
 
 Event time: a zero-delay watermark on ``event_time`` shared by all keys. A
-window is emitted once the watermark reaches its end; readings arriving for
-an already-closed window are dropped and counted (Spark's
-``numRowsDroppedByWatermark``).
+window is emitted once, when the watermark reaches its end.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vitalstream.config import ALERT_TOPIC, ALERT_TYPE, ALERT_WINDOW_MS, ARCHIVE_WINDOW_MS, ICU_TOPIC, SPIKE_THRESHOLD
 from vitalstream.operators import alert_store, archive, validation
 from vitalstream.operators.alerts import alert_json, peak_column
-from vitalstream.operators.decode import parse_records, rejects, timed
 from vitalstream.operators.windows import ARRIVAL_ORDER
+from vitalstream.sources.commits import exists, write_once
 from vitalstream.sources.records import POSITION, on_topics
 from vitalstream.sources.sql_tables import SqlTable
 from vitalstream.sources.topics import write_kafka, write_topic_batch
+from vitalstream.streaming.intake import LATE, accepted, start_intake, taken_in
+from vitalstream.streaming.window_functions import list_state, process_window_stream
 
-WATERMARK_DELAY = "0 seconds"
 # Progress entries that a query keeps, so that its counts cover all batches of a run.
 PROGRESS_KEPT = 100_000
 
 
+@dataclass
+class StreamJob:
+    """Started queries, of which the first reads the topic, and the readings set aside as late."""
+
+    queries: list[StreamingQuery]
+    late: DataFrame | None = None
+
+
 @dataclass
 class StreamRun:
     """Outcome of running a streaming job until its input was consumed."""
@@ -45,21 +57,30 @@ class StreamRun:
     progress: list = field(default_factory=list)
 
 
-def run_until_consumed(queries: list[StreamingQuery]) -> StreamRun:
-    """Wait for ``availableNow`` queries and sum their progress."""
+def run_until_consumed(job: StreamJob) -> StreamRun:
+    """Wait for a job started with ``once`` and sum up its progress.
+
+    ``late_rows`` counts the single readings that this run's batches set aside as late.
+    """
     run = StreamRun()
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {q.exception()}")
-        for p in q.recentProgress:
+    for number, query in enumerate(job.queries):
+        _finish(query)
+        for progress in query.recentProgress:
             run.batches += 1
-            run.input_rows += p.get("numInputRows", 0)
-            run.late_rows += sum(s.get("numRowsDroppedByWatermark", 0) for s in p.get("stateOperators", []))
-            run.progress.append(p)
+            run.input_rows += 0 if number else progress.get("numInputRows", 0)
+            run.progress.append(progress)
+    batches = [progress["batchId"] for progress in job.queries[0].recentProgress]
+    if job.late is not None and batches:
+        run.late_rows = job.late.where(F.col("batch_id").between(min(batches), max(batches))).count()
     return run
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str, once: bool) -> StreamingQuery:
     df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", PROGRESS_KEPT)
     writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
@@ -67,6 +88,29 @@ def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: st
     return writer.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}").start()
 
 
+def _start_on_readings(
+    records: DataFrame,
+    work_dir: str,
+    topics: str | tuple[str, ...],
+    length_ms: int,
+    windows: Callable[[DataFrame], DataFrame],
+    sink: Callable[[DataFrame, int], None],
+    name: str,
+    once: bool,
+) -> StreamJob:
+    """Start the intake of ``topics`` and a query over its accepted readings.
+
+    With ``once`` the intake ends first, so that the windows see all of its readings.
+    """
+    spark = records.sparkSession
+    reader = start_intake(records, work_dir, lambda *args: _start(*args, once), topics, length_ms)
+    if once:
+        _finish(reader)
+    with list_state(spark):
+        query = _start(windows(accepted(spark, work_dir, topics)), sink, f"{work_dir}/checkpoints/{name}", name, once)
+    return StreamJob([reader, query], taken_in(spark, work_dir, LATE))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<id>`` (replaces a
     replayed batch's earlier attempt)."""
@@ -93,19 +137,11 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
 # ---------------------------------------------------------------- alerts
 
 
-def windowed_alerts(
-    readings: DataFrame,
-    threshold: float = SPIKE_THRESHOLD,
-    peak: str = "max",
-    length_ms: int = ALERT_WINDOW_MS,
-    delay: str = WATERMARK_DELAY,
-) -> DataFrame:
-    """Streaming alerts: one row per closed monitor window that spikes."""
+def windowed_alerts(readings: DataFrame, threshold: float = SPIKE_THRESHOLD, peak: str = "max", length_ms: int = ALERT_WINDOW_MS) -> DataFrame:
+    """Streaming alerts from watermarked readings: one row per closed monitor window that spikes."""
     first = F.min_by(F.struct("patient_id", "room"), F.struct(*ARRIVAL_ORDER))
-    stats = (
-        readings.withWatermark("event_time", delay)
-        .groupBy("monitor_id", F.window("event_time", f"{length_ms} milliseconds"))
-        .agg(F.max("ecg_signal").alias("max_ecg_signal"), F.min("ecg_signal").alias("min_ecg_signal"), first.alias("first"))
+    stats = readings.groupBy("monitor_id", F.window("event_time", f"{length_ms} milliseconds")).agg(
+        F.max("ecg_signal").alias("max_ecg_signal"), F.min("ecg_signal").alias("min_ecg_signal"), first.alias("first")
     )
     value = peak_column(peak)
     return stats.where(F.abs(value) > F.lit(threshold)).select(
@@ -125,40 +161,66 @@ ALERT_SCHEMA = "monitor_id string, patient_id string, room string, alert_type st
 def start_spike_alerts(
     records: DataFrame,
     work_dir: str,
-    topics=ICU_TOPIC,
+    topics: str | tuple[str, ...] = ICU_TOPIC,
     threshold: float = SPIKE_THRESHOLD,
     once: bool = True,
     kafka_servers: str | None = None,
-) -> list[StreamingQuery]:
-    """Start the alert stream and its quarantine stream.
+) -> StreamJob:
+    """Start the alert stream.
 
     Alerts go to ``work_dir/alerts`` and, as legacy JSON, to the alert topic
-    in ``work_dir/topics`` (and to Kafka when ``kafka_servers`` is given);
-    undecodable records to ``work_dir/rejects``. Each stream has its own
-    checkpoint under ``work_dir/checkpoints``. The Kafka sink is
-    at-least-once: a replayed batch is rewritten in the topic store but may
-    be sent to Kafka again.
+    in ``work_dir/topics`` (and to Kafka when ``kafka_servers`` is given).
+    Late readings and undecodable records stay in ``work_dir/intake``
+    (``intake.taken_in``). The Kafka sink is at-least-once: a replayed batch is
+    rewritten in the topic store but may be sent to Kafka again.
     """
-    parsed = parse_records(on_topics(records, topics))
-    alerts = windowed_alerts(timed(parsed), threshold)
 
-    def sink_alerts(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{work_dir}/alerts", batch_id)
         written = batch.sparkSession.read.parquet(f"{work_dir}/alerts/batch_id={batch_id}")
         write_topic_batch(alert_json(written), f"{work_dir}/topics", ALERT_TOPIC, f"stream-{batch_id}")
         if kafka_servers:
             write_kafka(alert_json(written).select("value"), kafka_servers, ALERT_TOPIC)
 
-    def sink_rejects(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(rejects(batch), f"{work_dir}/rejects", batch_id)
+    alerts = partial(windowed_alerts, threshold=threshold)
+    return _start_on_readings(records, work_dir, topics, ALERT_WINDOW_MS, alerts, sink, "alerts", once)
+
+
+def alert_strip(key: tuple, readings: pd.DataFrame, threshold: float = SPIKE_THRESHOLD) -> pd.DataFrame:
+    """Window function: every reading of a window that alerts, else nothing."""
+    spikes = abs(readings["ecg_signal"].max()) > threshold
+    start = key[1].value // 1_000_000
+    return readings.assign(start=start) if spikes else readings.assign(start=start).head(0)
 
-    return [
-        _start(alerts, sink_alerts, f"{work_dir}/checkpoints/alerts", "spike_alerts", once),
-        _start(parsed, sink_rejects, f"{work_dir}/checkpoints/rejects", "reading_rejects", once),
-    ]
 
+STRIP_SCHEMA = "monitor_id string, start long, partition int, offset long, event_time timestamp, ecg_signal double"
 
-def window_max_stream(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS, delay: str = WATERMARK_DELAY) -> DataFrame:
+
+def start_window_function(
+    records: DataFrame,
+    work_dir: str,
+    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | dict | list[dict]],
+    schema: str,
+    topics: str | tuple[str, ...] = ICU_TOPIC,
+    length_ms: int = ALERT_WINDOW_MS,
+    once: bool = True,
+) -> StreamJob:
+    """Run ``fn`` on every monitor window that closes; its rows go to ``work_dir/rows``.
+
+    ``fn`` has the form that ``operators.windows.process_window`` takes, so a
+    function written for tables runs on the live topic as it is.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, work_dir, f"{work_dir}/rows/batch_id={batch_id}")
+
+    def windows(readings: DataFrame) -> DataFrame:
+        return process_window_stream(readings, fn, StructType.fromDDL(schema), length_ms=length_ms)
+
+    return _start_on_readings(records, work_dir, topics, length_ms, windows, sink, "windows", once)
+
+
+def window_max_stream(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS) -> DataFrame:
     """Closed monitor windows with signed max and distinct-reading count.
 
     Re-read copies are counted once by keeping the set of record positions in
@@ -166,9 +228,7 @@ def window_max_stream(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS, del
     de-duplication step would drop out-of-order readings whose window is
     still open, which the window itself must accept.
     """
-    stats = readings.withWatermark("event_time", delay).groupBy(
-        "monitor_id", F.window("event_time", f"{length_ms} milliseconds")
-    ).agg(
+    stats = readings.groupBy("monitor_id", F.window("event_time", f"{length_ms} milliseconds")).agg(
         F.max("ecg_signal").alias("max_ecg_signal"),
         F.size(F.collect_set(F.struct(*POSITION))).cast("long").alias("readings"),
     )
@@ -184,67 +244,58 @@ def window_max_stream(readings: DataFrame, length_ms: int = ALERT_WINDOW_MS, del
 WINDOW_SCHEMA = "monitor_id string, start long, end long, max_ecg_signal double, readings long"
 
 
-def start_window_max(records: DataFrame, work_dir: str, once: bool = True) -> list[StreamingQuery]:
-    windows = window_max_stream(timed(parse_records(on_topics(records, ICU_TOPIC))))
-
+def start_window_max(records: DataFrame, work_dir: str, once: bool = True) -> StreamJob:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{work_dir}/windows", batch_id)
+        _write_batch(batch.where(F.col("monitor_id").isNotNull()), f"{work_dir}/windows", batch_id)
 
-    return [_start(windows, sink, f"{work_dir}/checkpoints/windows", "window_max", once)]
+    return _start_on_readings(records, work_dir, ICU_TOPIC, ALERT_WINDOW_MS, window_max_stream, sink, "windows", once)
 
 
 # ---------------------------------------------------------------- archive
 
-ARCHIVE_ROW_COLUMNS = [*POSITION, "monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate", "event_time"]
-
-
-def closed_minutes(readings: DataFrame, layout: str = "patient", length_ms: int = ARCHIVE_WINDOW_MS, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Every reading of each closed key-minute, gathered once the watermark
-    passes the minute's end (a minute holds one key's readings for sixty
-    seconds, so the state per group is bounded by the sampling rate)."""
-    key = archive.LAYOUTS[layout]["key"]
-    return (
-        readings.withWatermark("event_time", delay)  # readings without a key advance it too
-        .groupBy(key, F.window("event_time", f"{length_ms} milliseconds"))
-        .agg(F.collect_list(F.struct(*ARCHIVE_ROW_COLUMNS)).alias("rows"))
-    )
+def all_readings(key: tuple, readings: pd.DataFrame) -> pd.DataFrame:
+    """Window function that returns the whole window."""
+    return readings
 
 
 FILES_SCHEMA = "object_name string, patient_id string, window_end timestamp, rows long, md5 string"
 MONITOR_FILES_SCHEMA = "object_name string, monitor_id string, window_end timestamp, rows long"
 
 
-def start_archive(records: DataFrame, work_dir: str, layout: str = "patient", once: bool = True) -> list[StreamingQuery]:
-    """Archive each closed patient-minute as soon as the watermark closes it.
+def start_archive(records: DataFrame, work_dir: str, layout: str = "patient", once: bool = True) -> StreamJob:
+    """Archive each key's minute as soon as the watermark closes it.
 
-    Per micro-batch: the closed minutes are written as Parquet partitions,
-    published to their object names with sidecars under
-    ``work_dir/objects``, and their manifest rows and file rows appended.
+    Per micro-batch the objects of the closed minutes are written under
+    ``work_dir/objects``; then ``work_dir/files`` lists them all at once, and
+    ``archive.committed_rows`` reads what is listed. A batch that is run again
+    after that leaves its files alone; one that was cut short writes the same files.
     """
-    minutes = closed_minutes(timed(parse_records(on_topics(records, ICU_TOPIC))), layout)
     spec = archive.LAYOUTS[layout]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col(spec["key"]).isNotNull()).select(F.inline("rows"))
+        if exists(batch.sparkSession, f"{work_dir}/files/batch_id={batch_id}"):
+            return
         result = archive.run_archive(
-            spark,
-            rows,
-            f"{work_dir}/batches/batch_id={batch_id}",
+            batch.sparkSession,
+            batch,
+            f"{work_dir}/batches/{uuid.uuid4().hex}",
             layout,
             objects_dir=f"{work_dir}/objects/{spec['bucket']}",
         )
-        _write_batch(result.files, f"{work_dir}/files", batch_id)
         if result.manifest is not None:
             _write_batch(result.manifest, f"{work_dir}/manifest", batch_id)
+        write_once(result.files, work_dir, f"{work_dir}/files/batch_id={batch_id}")
+
+    def minutes(readings: DataFrame) -> DataFrame:
+        return process_window_stream(readings, all_readings, readings.schema, spec["key"], ARCHIVE_WINDOW_MS)
 
-    return [_start(minutes, sink, f"{work_dir}/checkpoints/archive", "archive", once)]
+    return _start_on_readings(records, work_dir, ICU_TOPIC, ARCHIVE_WINDOW_MS, minutes, sink, "archive", once)
 
 
 # ---------------------------------------------------------------- validation
 
 
-def start_validation(records: DataFrame, work_dir: str, topic: str = ICU_TOPIC, once: bool = True) -> list[StreamingQuery]:
+def start_validation(records: DataFrame, work_dir: str, topic: str = ICU_TOPIC, once: bool = True) -> StreamJob:
     """Validate messages continuously; findings, per-record status and the
     quarantine of failed and skipped records are appended per batch.
 
@@ -268,7 +319,7 @@ def start_validation(records: DataFrame, work_dir: str, topic: str = ICU_TOPIC,
         finally:
             batch.unpersist()
 
-    return [_start(checked, sink, f"{work_dir}/checkpoints/validation", "validation", once)]
+    return StreamJob([_start(checked, sink, f"{work_dir}/checkpoints/validation", "validation", once)])
 
 
 FINDINGS_SCHEMA = "topic string, partition int, offset long, rule string, severity string, field string, detail string"
@@ -277,7 +328,7 @@ FINDINGS_SCHEMA = "topic string, partition int, offset long, rule string, severi
 # ---------------------------------------------------------------- alert table
 
 
-def start_alert_landing(records: DataFrame, table: SqlTable, work_dir: str, once: bool = True) -> list[StreamingQuery]:
+def start_alert_landing(records: DataFrame, table: SqlTable, work_dir: str, once: bool = True) -> StreamJob:
     """Land the alert topic into the SQL table continuously.
 
     Each batch appends the latest record of every window the table does not
@@ -289,7 +340,7 @@ def start_alert_landing(records: DataFrame, table: SqlTable, work_dir: str, once
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = f"{work_dir}/appended/batch_id={batch_id}"
-        if _exists(spark, log):
+        if exists(spark, f"{log}/_SUCCESS"):
             chosen = spark.read.parquet(log)
         else:
             chosen_rows = alert_store.rows_to_append(alert_store.decode_alerts(batch), table.read())
@@ -300,11 +351,4 @@ def start_alert_landing(records: DataFrame, table: SqlTable, work_dir: str, once
         missing.write.mode("overwrite").parquet(staged)
         table.append(spark.read.parquet(staged))
 
-    return [_start(records, sink, f"{work_dir}/checkpoints/alert_table", "alert_table", once)]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return StreamJob([_start(records, sink, f"{work_dir}/checkpoints/alert_table", "alert_table", once)])
