@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from vitalstream.llm.tables import read_table, ship_package, stage
 
 #: Bytes of text and documents in a container of bitmaps; a longer text is alone.
-CONTAINER, SLOTS = 12 << 20, 1 << 16
+CONTAINER, SLOTS = 8 << 20, 1 << 16
 BLANK, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -101,7 +101,8 @@ class Aligner:
         self.size_a, self.size_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
 
     def align(self, units: list[str]) -> Units:
-        ids_a = [x.ids for x in self.a.encode_batch_fast(units, add_special_tokens=False)]
+        # The tokenizer returns much more than ids, so that only some units are encoded at a time.
+        ids_a = [x.ids for k in range(0, len(units), 4096) for x in self.a.encode_batch_fast(units[k : k + 4096], add_special_tokens=False)]
         ids_b = self.b.encode([unit[1:] for unit in units], num_threads=1)
         texts = [unit.encode() for unit in units]
         join = lambda table, ids: b"".join([table[k] for k in ids])
