@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from vitalstream.llm.tables import read_table, ship_package, stage
 
 #: Bytes of text and documents in a container of bitmaps; a longer text is alone.
-CONTAINER, SLOTS = 8 << 20, 1 << 16
+CONTAINER, SLOTS = 2 << 20, 1 << 16
 BLANK, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -86,6 +86,7 @@ class Aligner:
     """Both vocabularies and the bytes of their tokens."""
 
     def __init__(self, definition_a: str, model_b: bytes) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task already
         self.a = Tokenizer.from_str(definition_a)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
