@@ -19,6 +19,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from vitalstream.llm.tables import read_table, ship_package, stage
 
 #: Bytes of text and documents in a container of bitmaps; a longer text is alone.
 CONTAINER, SLOTS = 2 << 20, 1 << 16
+#: Units that are encoded as one text.
+TOGETHER = 200
 BLANK, NOTHING = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -101,15 +104,32 @@ class Aligner:
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if single else piece.replace("▁", " ").encode() for piece, single in pieces]
         self.size_a, self.size_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
 
-    def align(self, units: list[str]) -> Units:
-        # The tokenizer returns much more than ids, so that only some units are encoded at a time.
-        ids_a = [x.ids for k in range(0, len(units), 4096) for x in self.a.encode_batch_fast(units[k : k + 4096], add_special_tokens=False)]
-        ids_b = self.b.encode([unit[1:] for unit in units], num_threads=1)
-        texts = [unit.encode() for unit in units]
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """Ids of both vocabularies for texts that begin with a blank, and whether both keep every byte."""
+        # The tokenizer returns much more than ids, so that only some texts are encoded at a time.
+        ids_a = [x.ids for k in range(0, len(texts), 256) for x in self.a.encode_batch_fast(texts[k : k + 256], add_special_tokens=False)]
+        ids_b = self.b.encode([text[1:] for text in texts], num_threads=1)
         join = lambda table, ids: b"".join([table[k] for k in ids])
-        valid = np.array([join(self.bytes_a, x) == text == join(self.bytes_b, y) for x, y, text in zip(ids_a, ids_b, texts, strict=True)], dtype=bool)
-        counts = [np.array([len(x) for x in ids], dtype=np.int64) * valid for ids in (ids_a, ids_b)]
-        a, b = (np.array([k for x, good in zip(ids, valid, strict=True) if good for k in x], dtype=np.int64) for ids in (ids_a, ids_b))
+        return ids_a, ids_b, [join(self.bytes_a, x) == text.encode() == join(self.bytes_b, y) for x, y, text in zip(ids_a, ids_b, texts, strict=True)]
+
+    def align(self, units: list[str]) -> Units:
+        # Units are encoded many at a time. One that ends in white space is the last of its group:
+        # a blank after it would not part tokens.
+        cuts = [0]
+        for k, unit in enumerate(units, 1):
+            if k - cuts[-1] == TOGETHER or unit[-1].isspace():
+                cuts.append(k)
+        cuts += [len(units)] * (cuts[-1] < len(units))
+        a, b, valid = [], [], np.ones(len(units), dtype=bool)
+        for begin, end, x, y, good in zip(cuts, cuts[1:], *self.encode(["".join(units[i:j]) for i, j in pairwise(cuts)])):
+            if not good:  # find the units that lose bytes
+                ids_a, ids_b, valid[begin:end] = self.encode(units[begin:end])
+                x, y = ([k for ids, kept in zip(side, valid[begin:end], strict=True) if kept for k in ids] for side in (ids_a, ids_b))
+            a.append(np.array(x, dtype=np.int64))
+            b.append(np.array(y, dtype=np.int64))
+        a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (a, b))
+        unit_ends = np.concatenate([[0], np.cumsum(np.array([len(unit.encode()) for unit in units], dtype=np.int64) * valid)])
+        counts = [np.diff(np.searchsorted(np.cumsum(size[ids]), unit_ends, side="right")) for size, ids in ((self.size_a, a), (self.size_b, b))]
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         begin_a, begin_b = end_a - self.size_a[a], end_b - self.size_b[b]
         first = np.searchsorted(end_b, begin_a, side="right")
@@ -264,7 +284,7 @@ def align_tokens(docs: DataFrame, definition_a: str, model_b: bytes) -> tuple[Da
     pairs = posted.groupBy("pair").agg(F.sum("documents").alias("count"), links.alias("links"))
     most = F.max("count").over(Window.partitionBy(F.shiftright("pair", 32)))
     pairs = stage(pairs.withColumn("best", (F.col("count") == most).cast("long")), "alignment-pairs")
-    scored = posted.join(pairs.select("pair", "count", "best"), "pair").select("container", "plane", "dense", "bitmap", "count", "best")
+    scored = posted.join(pairs.select("pair", "count", "best").hint("merge"), "pair").select("container", "plane", "dense", "bitmap", "count", "best")
     scores = scored.groupBy("container").applyInArrow(return_scores, "container long, slot long, n_best long, count_sum long")
     documents = rows.where("slot is not null").join(scores, ["container", "slot"], "left").fillna(0, ["n_best", "count_sum"])
     documents = documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
