@@ -210,8 +210,10 @@ def build_index(vectors: DataFrame) -> DataFrame:
     """One row for each shard: ids, vectors and the flat neighbour arrays of all layers."""
     ship_package(vectors.sparkSession)
     rows = usable(vectors).withColumn("length", F.size("embedding"))
-    shards = rows.groupBy("length").agg(F.ceil(F.count("*") / SHARD).alias("shards"))
+    shards = stage(rows.groupBy("length").agg(F.ceil(F.count("*") / SHARD).alias("shards")), "vector-shards")
     dealt = rows.join(shards, "length").select("length", F.pmod(F.xxhash64("vec_id"), "shards").alias("shard"), "vec_id", "embedding")
+    # The work of a shard lies in its graph, not in its bytes: as many tasks as shards.
+    dealt = dealt.repartition(max(1, shards.agg(F.sum("shards")).first()[0] or 0), "length", "shard")
     return stage(dealt.groupBy("length", "shard").applyInArrow(index_shard, INDEX), "vector-graphs")
 
 
@@ -227,6 +229,7 @@ def near_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     on the data it was tested with.
     """
     index = build_index(vectors)
+    index = index.repartition(max(1, index.count()), "length", "shard")
     queries = stage(usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "graph-queries")
     blocks = -(-queries.count() // BLOCK)
     mine = [queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block) for block in range(blocks)]
