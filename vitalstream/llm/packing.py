@@ -29,8 +29,8 @@ from vitalstream.llm.tables import read_table, ship_package, stage
 
 SEQUENCE = 2048
 END = b"\0\0\0\0"
-#: Words whose ids one Python worker remembers, about 200 MB.
-REMEMBERED = 800_000
+#: Words whose ids one Python worker remembers, about 60 MB. It keeps them from task to task.
+REMEMBERED = 250_000
 #: Bytes of text whose words are looked up together.
 BLOCK = 4 << 20
 STOPS = (".", ",")
@@ -48,6 +48,7 @@ class WordTokenizer:
     known: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task already
         self.tokenizer = Tokenizer.from_str(self.definition)
         # The same merges without normalising and splitting, for words that need neither.
         self.bare = Tokenizer.from_str(self.definition)
