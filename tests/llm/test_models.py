@@ -71,7 +71,7 @@ def test_disguised_insults_are_restored_and_scored(spark):
     disguised = {2000: "you 1d10t", 2001: "you i d i o t", 2002: "you idiiiiot", 2003: "you friend", 2004: None, 2005: ""}
     docs = spark.createDataFrame(rows + list(disguised.items()), "doc_id long, text string")
     model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
-    assert Restorer(model.restorer.model).restore("1d10t") == "idiot"
+    assert Restorer(model.restorer.model).restore(["1d10t", "", "1d10t,"]) == ["idiot", "", "idiot"]
     got = {r.doc_id: r for r in score_documents(docs, model).collect()}
     assert [got[k].predicted for k in disguised] == [1, 1, 1, 0, 0, 0]
     assert all(got[k].predicted == toxic for k, _, toxic in labels)

@@ -34,6 +34,11 @@ def _letters() -> np.ndarray:
     return codes
 
 
+def is_letter(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter."""
+    return _letters()[codes] > 0
+
+
 def read_letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of all rows, and where each begins; ``ORDER - 1`` blanks precede each row."""
     text, starts = utf8(column)

@@ -14,67 +14,190 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.llm.characters import ORDER, CharacterModel, count_runs, fit, fold
+from vitalstream.llm.characters import ORDER, CharacterModel, count_runs, fit, fold, is_letter
 from vitalstream.llm.tables import read_table, ship_package
+from vitalstream.llm.words import slices
 
 #: Letters that a digit or sign may stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "l", "+": "t", "(": "c"}
 #: Cost in bits of reading a sign as a letter, as a blank, and of skipping a repeated letter or a blank.
 AS_LETTER, AS_BLANK, SKIP_LETTER, SKIP_BLANK = 2.0, 6.0, 1.0, 0.5
-#: Paths kept at each character; the model knows a path by its last three letters.
-BEAM = 16
 #: Labelled documents that the word list is learned from, at most; the whole table if it is smaller.
 LABELLED = 400_000
 THRESHOLD = 0.7
 
 _APART = re.compile(r"(?<![^\W_])[^\W_](?:(?:\s+|[.*_\-])[^\W_]){3,}(?![^\W_])")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
+_BLANK, _NOTHING = ord(" "), 0
+_STATE = np.uint64((1 << 16 * (ORDER - 1)) - 1)
 
 
 @dataclass
 class Restorer:
-    """Viterbi decoder over the readings of disguised text."""
+    """Viterbi decoder over the readings of disguised text.
 
-    model: CharacterModel
-    known: dict[int, float] = field(default_factory=dict)
+    The character model knows a path by its last three letters. After three
+    letters with a single reading, all paths agree on these, so what comes
+    before and after can be decoded apart. Only the stretches between such
+    letters have several paths; each different stretch is decoded once, many at
+    a time. No path is given up before another one is known to be better.
+    """
 
-    def bits(self, run: int) -> float:
+    model: CharacterModel
+    known: dict[tuple[str, str], str] = field(default_factory=dict)
+
+    def restore(self, parts: list[str]) -> list[str]:
+        """The likeliest plain reading of each piece of lower-case text."""
+        if not parts:
+            return []
+        text = " ".join(parts) + " "
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        one_reading = np.zeros(len(codes), dtype=bool)
+        one_reading[1:] = codes[1:] != codes[:-1]
+        one_reading[starts] = True
+        one_reading &= is_letter(codes)
+        one_reading[ends - 1] = True
+        several = np.flatnonzero(~one_reading)
+        owner = np.searchsorted(ends, several, side="right")
+        new = np.ones(len(several), dtype=bool)
+        new[1:] = (np.diff(several) >= ORDER) | (np.diff(owner) > 0)
+        begin, part = several[new], owner[new]
+        end = np.minimum(several[np.roll(new, -1)] + ORDER, ends[part])
+        before = np.maximum(begin - (ORDER - 1), starts[part])
+        stretches = [(text[a:b], text[b:c]) for a, b, c in zip(before.tolist(), begin.tolist(), end.tolist(), strict=True)]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.decode([x for x in dict.fromkeys(stretches) if x not in self.known])
+        out, done = list(parts), -1
+        pieces: list[str] = []
+        at = 0
+        for k, b, c, stretch in zip(part.tolist(), begin.tolist(), end.tolist(), stretches, strict=True):
+            if k != done:
+                if pieces:
+                    out[done] = ("".join(pieces) + text[at : int(ends[done])]).strip()
+                pieces, at, done = [], int(starts[k]), k
+            pieces += (text[at:b], self.known[stretch])
+            at = c
+        if pieces:
+            out[done] = ("".join(pieces) + text[at : int(ends[done])]).strip()
+        return out
+
+    def decode(self, stretches: list[tuple[str, str]]) -> None:
+        """Decode stretches, each given with the letters before it; similar lengths go together."""
+        stretches.sort(key=lambda x: len(x[1]))
+        begin = 0
+        while begin < len(stretches):
+            end = begin + 1
+            most = max(16, 2 * len(stretches[begin][1]))
+            while end < len(stretches) and end - begin < 50_000 and len(stretches[end][1]) <= most:
+                end += 1
+            some = stretches[begin:end]
+            self.known.update(zip(some, self._decode(some), strict=True))
+            begin = end
+
+    def _bits(self, runs: np.ndarray) -> np.ndarray:
         if not self.model.languages:
-            return 0.0
-        if run not in self.known:
-            self.known[run] = -float(self.model.log_probabilities(np.array([run], dtype=np.uint64))[0, 0])
-        return self.known[run]
-
-    def restore(self, text: str) -> str:
-        """The likeliest plain reading of lower-case text."""
-        paths: dict[int, tuple[float, str]] = {0: (0.0, "")}
-        before = ""
-        for c in text + " ":
-            if c.isalpha():
-                readings = [(c, 0.0)] + [("", SKIP_LETTER)] * (c == before)
-            elif c in STANDS_FOR:
-                readings = [(x, AS_LETTER) for x in STANDS_FOR[c]] + [(" ", AS_BLANK)]
-            else:
-                readings = [(" ", 0.0), ("", SKIP_BLANK)]
-            following: dict[int, tuple[float, str]] = {}
-            for last, (cost, done) in paths.items():
-                for x, more in readings:
-                    run = (last << 16 | (ord(x) & 0xFFFF if x != " " else 0)) if x else 0
-                    total = cost + more + (self.bits(run) if x and (x != " " or last & 0xFFFF) else 0.0)
-                    key = run & ((1 << 16 * (ORDER - 1)) - 1) if x else last
-                    if key not in following or total < following[key][0]:
-                        following[key] = (total, done + x)
-            paths = dict(sorted(following.items(), key=lambda path: path[1][0])[:BEAM])
-            before = c
-        return min(paths.values())[1].strip()
+            return np.zeros(len(runs))
+        different, place = np.unique(runs, return_inverse=True)
+        return -self.model.log_probabilities(different)[place, 0].astype(float)
+
+    def _decode(self, stretches: list[tuple[str, str]]) -> list[str]:
+        lengths = np.array([len(text) for _, text in stretches])
+        codes = np.zeros((lengths.max(), len(stretches)), dtype=np.uint32)
+        for k, (_, text) in enumerate(stretches):
+            codes[: len(text), k] = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        state = np.zeros(len(stretches), dtype=np.uint64)
+        for k, (before, _) in enumerate(stretches):
+            for c in before:
+                state[k] = (int(state[k]) << 16 | ord(c) & 0xFFFF) & int(_STATE)
+        last = np.array([ord(before[-1]) if before else 0 for before, _ in stretches], dtype=np.uint32)
+        owner, cost = np.arange(len(stretches)), np.zeros(len(stretches))
+        steps: list[tuple[np.ndarray, np.ndarray]] = []
+        for step, row in enumerate(codes):
+            going = lengths[owner] > step
+            path, read, more = _readings(row[owner], last[owner], going)
+            emitted = np.where(read == _BLANK, 0, read & 0xFFFF).astype(np.uint64)
+            run = state[path] << np.uint64(16) | emitted
+            total = cost[path] + more
+            priced = (read != _NOTHING) & ((read != _BLANK) | (state[path] & np.uint64(0xFFFF) > 0))
+            total[priced] += self._bits(run[priced])
+            after = np.where(read == _NOTHING, state[path], run & _STATE)
+            order = np.lexsort((total, after, owner[path]))
+            best = np.ones(len(order), dtype=bool)
+            best[1:] = (np.diff(owner[path][order]) > 0) | (after[order][1:] != after[order][:-1])
+            kept = order[best]
+            steps.append((path[kept], read[kept]))
+            owner, state, cost, last = owner[path[kept]], after[kept], total[kept], row
+        order = np.lexsort((cost, owner))
+        at = order[np.unique(owner[order], return_index=True)[1]]
+        out = np.zeros(codes.shape, dtype=np.uint32)
+        for step in range(len(steps) - 1, -1, -1):
+            path, read = steps[step]
+            out[step] = read[at]
+            at = path[at]
+        return [column[column != _NOTHING].tobytes().decode("utf-32-le") for column in np.ascontiguousarray(out.T)]
+
+
+def _reading_table() -> tuple[np.ndarray, np.ndarray]:
+    """First and second letter that each ASCII sign may stand for."""
+    table = np.zeros((2, 128), dtype=np.uint32)
+    for sign, letters in STANDS_FOR.items():
+        table[: len(letters), ord(sign)] = [ord(x) for x in letters]
+    return table[0], table[1]
+
+
+_FIRST, _SECOND = _reading_table()
+
+
+def _readings(codes: np.ndarray, before: np.ndarray, going: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the next character of each path may stand for: the path, the character read, and its cost."""
+    letter = is_letter(codes)
+    ascii_code = np.minimum(codes, 127)
+    first, second = (np.where(codes < 127, table[ascii_code], 0) for table in (_FIRST, _SECOND))
+    sign = ~letter & (first > 0)
+    other = ~letter & ~sign
+    choices = [
+        (~going, _NOTHING, 0.0),
+        (going & letter, codes, 0.0),
+        (going & letter & (codes == before), _NOTHING, SKIP_LETTER),
+        (going & sign, first, AS_LETTER),
+        (going & sign & (second > 0), second, AS_LETTER),
+        (going & sign, _BLANK, AS_BLANK),
+        (going & other, _BLANK, 0.0),
+        (going & other, _NOTHING, SKIP_BLANK),
+    ]
+    paths = [np.flatnonzero(where) for where, _, _ in choices]
+    read = [x[path] if isinstance(x, np.ndarray) else np.full(len(path), x, dtype=np.uint32) for path, (_, x, _) in zip(paths, choices, strict=True)]
+    more = [np.full(len(path), x) for path, (_, _, x) in zip(paths, choices, strict=True)]
+    return np.concatenate(paths), np.concatenate(read), np.concatenate(more)
+
+
+@dataclass
+class Parts:
+    """Texts cut at their blanks: for each occurrence its text and its part, both by number."""
+
+    different: list[str]
+    text: np.ndarray
+    part: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Parts:
+        """Parts of lower-case texts in order; letters set apart follow as one more part."""
+        cut = [text.split() for text in texts]
+        apart = [(k, " ".join(m.split())) for k, text in enumerate(texts) for m in _APART.findall(text)]
+        found = pa.array([x for parts in cut for x in parts] + [x for _, x in apart], pa.large_string()).dictionary_encode()
+        owner = np.repeat(np.arange(len(texts)), [len(parts) for parts in cut])
+        return cls(found.dictionary.to_pylist(), np.append(owner, [k for k, _ in apart]).astype(np.int64), found.indices.to_numpy())
 
 
 @dataclass
@@ -84,60 +207,84 @@ class ToxicityModel:
     restorer: Restorer
     evidence: dict[str, float] = field(default_factory=dict)
     steps: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.array([-9.0, 9.0]), np.array([0.0, 1.0])))
-    known: dict[str, tuple[float, list[str]]] = field(default_factory=dict)
+    known: dict[str, tuple[float, str, bool]] = field(default_factory=dict)
     beginnings: set[str] = field(default_factory=set)
+    heads: set[str] = field(default_factory=set)
 
     def learn(self, evidence: dict[str, float]) -> None:
         """Take over the evidence, and how its words may begin before a blank cuts them."""
         self.evidence = evidence
         self.beginnings = {x[:k] for x in evidence for k in range(1, len(x.rstrip("$")))}
+        self.heads = {x[:3] for x in evidence}
         self.known.clear()
 
-    def words(self, part: str) -> list[str]:
-        """Words of a part of lower-case text as restored, then those as written."""
-        restored = _LETTERS.findall(self.restorer.restore(part))
-        return restored + [x for x in _LETTERS.findall(part) if x not in restored]
+    def weigh(self, word: str) -> float:
+        """The greatest evidence that a word gives."""
+        if f"{word}$"[:3] not in self.heads:
+            return -9.0
+        return max(self.evidence.get(x, -9.0) for x in features(word))
 
-    def parts(self, text: str) -> set[str]:
-        """Distinct parts of a text between blanks; letters set apart form one part."""
-        text = text.lower()
-        return {*text.split(), *(self.restorer.restore(" ".join(m.split())) for m in _APART.findall(text))}
+    def read(self, parts: list[str]) -> list[tuple[float, str, bool]]:
+        """Evidence and restored text of each part, and whether its last word may go on after a blank.
 
-    def weigh(self, words: list[str]) -> float:
-        """The greatest evidence that any of the words gives."""
-        return max((self.evidence.get(x, -9.0) for word in words for x in features(word)), default=-9.0)
-
-    def read(self, part: str) -> tuple[float, list[str]]:
-        """Evidence and restored words of a part; each different part is decoded once."""
-        found = self.known.get(part)
-        if found is None:
-            found = self.known[part] = (self.weigh(self.words(part)), _LETTERS.findall(self.restorer.restore(part)))
-        return found
+        Words count as restored and as written.
+        """
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = [x for x in parts if x not in self.known]
+        for part, restored in zip(new, self.restorer.restore(new), strict=True):
+            found = words(part, restored)
+            last = restored if found == [restored] else (_LETTERS.findall(restored) or [""])[-1]
+            self.known[part] = (max([self.weigh(x) for x in found], default=-9.0), restored, last in self.beginnings)
+        return [self.known[x] for x in parts]
+
+    def strongest(self, texts: list[str]) -> np.ndarray:
+        """The greatest evidence that any word of each text gives, also if blanks cut the word."""
+        parts = Parts.of([text.lower() for text in texts])
+        best = np.full(len(texts), -9.0)
+        if not parts.different:
+            return best
+        found = self.read(parts.different)
+        np.maximum.at(best, parts.text, np.array([x for x, _, _ in found])[parts.part])
+        for k, value in self._cut_words(parts, found, best):
+            best[k] = max(best[k], value)
+        return best
 
-    def strongest_cut(self, parts: list[str]) -> float:
-        """The greatest evidence of words that blanks cut into neighbouring parts.
+    def _cut_words(self, parts: Parts, found: list[tuple[float, str, bool]], best: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Evidence of words that blanks cut into neighbouring parts, with the number of the text.
 
         Only a part that begins a word with evidence can be the first of these.
         The decoder decides whether the blanks belong there.
         """
-        best = -9.0
-        for k, part in enumerate(parts):
-            word, end = (self.read(part)[1] or [""])[-1], k + 1
-            while word in self.beginnings and end < len(parts) and (following := self.read(parts[end])[1]):
+        opens = np.array([x for _, _, x in found])
+        joined: list[tuple[int, str, str, float]] = []
+        for first in np.flatnonzero(opens[parts.part]).tolist():
+            text, end = parts.text[first], first + 1
+            word = _LETTERS.findall(found[parts.part[first]][1])[-1]
+            while word in self.beginnings and end < len(parts.text) and parts.text[end] == text:
+                following = _LETTERS.search(found[parts.part[end]][1])
+                if not following:
+                    break
                 word, end = word + following[0], end + 1
-                if self.weigh([word]) > best and word in self.read(" ".join(parts[k:end]))[1]:
-                    best = self.weigh([word])
-        return best
+                if (value := self.weigh(word)) > best[text]:
+                    joined.append((int(text), " ".join(parts.different[k] for k in parts.part[first:end]), word, value))
+        plain = self.restorer.restore([x for _, x, _, _ in joined])
+        for (text, _, word, value), reading in zip(joined, plain, strict=True):
+            if word in _LETTERS.findall(reading):
+                yield text, value
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Score of each text; long texts are read in turn, short ones together."""
+        strongest = [self.strongest([x or "" for x in texts[a:b].to_pylist()]) for a, b in slices(texts, 1 << 22)]
+        return np.interp(np.concatenate([np.zeros(0), *strongest]), *self.steps)
 
-    def strongest(self, text: str) -> float:
-        """The greatest evidence that any word of the text gives."""
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        best = max((self.read(part)[0] for part in self.parts(text)), default=-9.0)
-        return max(best, self.strongest_cut(text.lower().split()))
 
-    def score(self, text: str | None) -> float:
-        return float(np.interp(self.strongest(text or ""), *self.steps))
+def words(part: str, restored: str) -> list[str]:
+    """Words of a part as restored, then those as written."""
+    if part == restored and part.isalpha():
+        return [part]
+    found = _LETTERS.findall(restored)
+    return found if part == restored else found + [x for x in _LETTERS.findall(part) if x not in found]
 
 
 def features(word: str) -> list[str]:
@@ -145,14 +292,42 @@ def features(word: str) -> list[str]:
     return [f"{word}$", *(word[:k] for k in range(3, min(6, len(word)) + 1))]
 
 
+def different(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in order; for many of them, faster than hashing."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
+def count_features(texts: list[str], toxic: np.ndarray, restorer: Restorer) -> tuple[list[str], tuple[np.ndarray, np.ndarray]]:
+    """In how many clean and toxic texts each feature occurs."""
+    parts = Parts.of([text.lower() for text in texts])
+    numbers: dict[str, int] = {}
+    held = [
+        [numbers.setdefault(x, len(numbers)) for x in {x for word in words(part, restored) for x in features(word)}]
+        for part, restored in zip(parts.different, restorer.restore(parts.different), strict=True)
+    ]
+    sizes = np.array([len(x) for x in held], dtype=np.int64)
+    flat = np.array([x for some in held for x in some], dtype=np.int64)
+    pairs = different(parts.text * max(1, len(held)) + parts.part)  # a part counts once in a text
+    text, part = np.divmod(pairs, max(1, len(held)))
+    within = np.arange(sizes[part].sum()) - np.repeat(np.cumsum(sizes[part]) - sizes[part], sizes[part])
+    feature = flat[np.repeat((np.cumsum(sizes) - sizes)[part], sizes[part]) + within]
+    text, feature = np.divmod(different(np.repeat(text, sizes[part]) * max(1, len(numbers)) + feature), max(1, len(numbers)))
+    clean, marked = (np.bincount(feature[toxic[text] == k], minlength=len(numbers)) for k in (0, 1))
+    return list(numbers), (clean, marked)
+
+
 def learn_words(labelled: DataFrame, model: ToxicityModel, least: int = 3) -> dict[str, float]:
-    """Log odds of the features that mark toxic documents, by the lower bound of their precision."""
+    """Log odds of the features that mark toxic documents, by the lower bound of their precision.
+
+    A text that many documents copy says no more than one; it counts as toxic if
+    at least half of its labels say so. The number of features is bounded by
+    that of the labelled documents, as each one needs ``least`` toxic texts.
+    """
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[str] = set()
         found: tuple[Counter, Counter] = (Counter(), Counter())
-        words_of = lru_cache(_REMEMBERED)(shared.value.words)
 
         def out() -> pa.RecordBatch:
             names = list(found[0].keys() | found[1].keys())
@@ -162,23 +337,21 @@ def learn_words(labelled: DataFrame, model: ToxicityModel, least: int = 3) -> di
             return batch
 
         for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                if text in seen:  # a text that many documents copy says no more than one
-                    continue
-                seen.add(text)
-                words = {word for part in shared.value.parts(text) for word in words_of(part)}
-                found[toxic].update({x for word in words for x in features(word)})
+            for begin, end in slices(batch["text"], 1 << 22):
+                toxic = batch["toxic"][begin:end].to_numpy()
+                names, times = count_features(batch["text"][begin:end].to_pylist(), toxic, shared.value.restorer)
+                for f, n in zip(found, times, strict=True):
+                    f.update({names[k]: int(n[k]) for k in np.flatnonzero(n)})
                 if len(found[0]) > 500_000:
                     yield out()
-            if len(seen) > 100_000:
-                seen.clear()
         yield out()
 
-    counted = labelled.select("text", "toxic").mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    texts = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    counted = texts.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     total, z = F.col("clean") + F.col("toxic"), 1.64
     share = F.col("toxic") / total
     low = (share + z * z / 2 / total - z * F.sqrt(share * (1 - share) / total + z * z / 4 / total / total)) / (1 + z * z / total)
-    marked = counted.where(F.col("toxic") >= least).select("feature", low.alias("low")).where("low > 0.3").orderBy(F.desc("low"), "feature").limit(100_000)
+    marked = counted.where(F.col("toxic") >= least).select("feature", low.alias("low")).where("low > 0.3")
     return {r["feature"]: math.log(r["low"] / (1 - r["low"])) for r in marked.collect()}
 
 
@@ -188,7 +361,9 @@ def calibrate(labelled: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([round(shared.value.strongest(x) * 10) / 10 for x in batch["text"].to_pylist()], pa.float64()), batch["toxic"]], names=["evidence", "toxic"])
+            for begin, end in slices(batch["text"], 1 << 22):
+                part = batch.slice(begin, end - begin)
+                yield pa.record_batch([pa.array(np.round(shared.value.strongest(part["text"].to_pylist()), 1)), part["toxic"]], names=["evidence", "toxic"])
 
     rows = labelled.select("text", "toxic").mapInArrow(measure, "evidence double, toxic int").groupBy("evidence").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).orderBy("evidence").collect()
     pools: list[list[float]] = []
@@ -231,8 +406,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(x) for x in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(scores, pa.float64())], names=["doc_id", "held_out", "score"])
+            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(shared.value.scores(batch["text"]))], names=["doc_id", "held_out", "score"])
 
     held_out = F.coalesce(fold() == 1, F.lit(False)).alias("held_out")
     scored = docs.select("doc_id", held_out, "text").mapInArrow(score, "doc_id long, held_out boolean, score double")
