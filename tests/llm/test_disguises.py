@@ -13,13 +13,13 @@ from vitalstream.llm.toxicity import AS_BLANK, AS_LETTER, SKIP_BLANK, SKIP_LETTE
 def all_readings(text):
     """Every plain reading of a text with its cost, character by character."""
     readings, before = [("", 0.0)], ""
-    for c in text + " ":
+    for c in text + "\n":
         if c.isalpha():
             choices = [(c, 0.0)] + [("", SKIP_LETTER)] * (c == before)
         elif c in STANDS_FOR:
             choices = [(x, AS_LETTER) for x in STANDS_FOR[c]] + [(" ", AS_BLANK)]
         else:
-            choices = [(" ", 0.0), ("", SKIP_BLANK)]
+            choices = [(" ", 0.0)] + [("", SKIP_BLANK)] * (c != "\n")
         readings = [(done + x, cost + more) for done, cost in readings for x, more in choices]
         before = c
     return readings

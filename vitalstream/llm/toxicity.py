@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ THRESHOLD = 0.7
 
 _APART = re.compile(r"(?<![^\W_])[^\W_](?:(?:\s+|[.*_\-])[^\W_]){3,}(?![^\W_])")
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: ASCII signs that stand for no letter; at the edge of a part they are blanks like the one that follows.
+_EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalpha() and c not in STANDS_FOR)
 _REMEMBERED = 400_000
-_BLANK, _NOTHING = ord(" "), 0
+_BLANK, _NOTHING, _END = ord(" "), 0, ord("\n")
 _STATE = np.uint64((1 << 16 * (ORDER - 1)) - 1)
 
 
@@ -54,10 +57,11 @@ class Restorer:
     known: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def restore(self, parts: list[str]) -> list[str]:
-        """The likeliest plain reading of each piece of lower-case text."""
+        """The likeliest plain reading of each piece of lower-case text; a blank follows each."""
         if not parts:
             return []
-        text = " ".join(parts) + " "
+        parts = [x.strip(_EDGES) for x in parts]
+        text = "".join(f"{x}\n" for x in parts)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
         ends = np.cumsum(lengths)
         starts = ends - lengths
@@ -78,7 +82,7 @@ class Restorer:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         self.decode([x for x in dict.fromkeys(stretches) if x not in self.known])
-        out, done = list(parts), -1
+        out, done = parts, -1
         pieces: list[str] = []
         at = 0
         for k, b, c, stretch in zip(part.tolist(), begin.tolist(), end.tolist(), stretches, strict=True):
@@ -174,7 +178,7 @@ def _readings(codes: np.ndarray, before: np.ndarray, going: np.ndarray) -> tuple
         (going & sign & (second > 0), second, AS_LETTER),
         (going & sign, _BLANK, AS_BLANK),
         (going & other, _BLANK, 0.0),
-        (going & other, _NOTHING, SKIP_BLANK),
+        (going & other & (codes != _END), _NOTHING, SKIP_BLANK),
     ]
     paths = [np.flatnonzero(where) for where, _, _ in choices]
     read = [x[path] if isinstance(x, np.ndarray) else np.full(len(path), x, dtype=np.uint32) for path, (_, x, _) in zip(paths, choices, strict=True)]
@@ -193,13 +197,22 @@ class Parts:
     @classmethod
     def of(cls, texts: list[str]) -> Parts:
         """Parts of lower-case texts in order; letters set apart follow as one more part."""
-        cut = [text.split() for text in texts]
+        cut = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
         apart = [(k, " ".join(m.split())) for k, text in enumerate(texts) for m in _APART.findall(text)]
-        found = pa.array([x for parts in cut for x in parts] + [x for _, x in apart], pa.large_string()).dictionary_encode()
-        owner = np.repeat(np.arange(len(texts)), [len(parts) for parts in cut])
+        found = pa.chunked_array([cut.flatten(), pa.array([x for _, x in apart], pa.string())]).combine_chunks().dictionary_encode()
+        owner = np.repeat(np.arange(len(texts)), np.diff(cut.offsets.to_numpy()))
         return cls(found.dictionary.to_pylist(), np.append(owner, [k for k, _ in apart]).astype(np.int64), found.indices.to_numpy())
 
 
+#: Evidence of a part, its restored text, the number of the beginning that its last word is (or 0), and the first letter.
+Reading = tuple[float, str, int, int]
+
+
+def _then(beginning: np.ndarray | int, letter: np.ndarray | int) -> np.ndarray | int:
+    """One number for a beginning of a word and the letter after it."""
+    return beginning * 0x110000 + letter
+
+
 @dataclass
 class ToxicityModel:
     """Evidence of words (log odds), and what share of texts with so much evidence is toxic."""
@@ -207,35 +220,33 @@ class ToxicityModel:
     restorer: Restorer
     evidence: dict[str, float] = field(default_factory=dict)
     steps: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.array([-9.0, 9.0]), np.array([0.0, 1.0])))
-    known: dict[str, tuple[float, str, bool]] = field(default_factory=dict)
-    beginnings: set[str] = field(default_factory=set)
+    known: dict[str, Reading] = field(default_factory=dict)
+    beginnings: dict[str, int] = field(default_factory=dict)
+    continued: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     heads: set[str] = field(default_factory=set)
 
     def learn(self, evidence: dict[str, float]) -> None:
         """Take over the evidence, and how its words may begin before a blank cuts them."""
         self.evidence = evidence
-        self.beginnings = {x[:k] for x in evidence for k in range(1, len(x.rstrip("$")))}
+        longer = sorted({x[:k] for x in evidence for k in range(2, len(x.rstrip("$")) + 1)})
+        self.beginnings = {x: k for k, x in enumerate(dict.fromkeys(x[:-1] for x in longer), 1)}
+        self.continued = np.array([_then(self.beginnings[x[:-1]], ord(x[-1])) for x in longer], dtype=np.int64)
         self.heads = {x[:3] for x in evidence}
         self.known.clear()
 
     def weigh(self, word: str) -> float:
         """The greatest evidence that a word gives."""
-        if f"{word}$"[:3] not in self.heads:
-            return -9.0
         return max(self.evidence.get(x, -9.0) for x in features(word))
 
-    def read(self, parts: list[str]) -> list[tuple[float, str, bool]]:
-        """Evidence and restored text of each part, and whether its last word may go on after a blank.
-
-        Words count as restored and as written.
-        """
+    def read(self, parts: list[str]) -> list[Reading]:
+        """What each part says; words count as restored and as written."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         new = [x for x in parts if x not in self.known]
         for part, restored in zip(new, self.restorer.restore(new), strict=True):
-            found = words(part, restored)
-            last = restored if found == [restored] else (_LETTERS.findall(restored) or [""])[-1]
-            self.known[part] = (max([self.weigh(x) for x in found], default=-9.0), restored, last in self.beginnings)
+            evidence = max([self.weigh(x) for x in words(part, restored) if f"{x}$"[:3] in self.heads], default=-9.0)
+            plain = [restored] if restored.isalpha() else _LETTERS.findall(restored) or [""]
+            self.known[part] = (evidence, restored, self.beginnings.get(plain[-1], 0), ord(plain[0][:1] or "\0"))
         return [self.known[x] for x in parts]
 
     def strongest(self, texts: list[str]) -> np.ndarray:
@@ -245,29 +256,32 @@ class ToxicityModel:
         if not parts.different:
             return best
         found = self.read(parts.different)
-        np.maximum.at(best, parts.text, np.array([x for x, _, _ in found])[parts.part])
+        np.maximum.at(best, parts.text, np.array([x[0] for x in found])[parts.part])
         for k, value in self._cut_words(parts, found, best):
             best[k] = max(best[k], value)
         return best
 
-    def _cut_words(self, parts: Parts, found: list[tuple[float, str, bool]], best: np.ndarray) -> Iterator[tuple[int, float]]:
+    def _cut_words(self, parts: Parts, found: list[Reading], best: np.ndarray) -> Iterator[tuple[int, float]]:
         """Evidence of words that blanks cut into neighbouring parts, with the number of the text.
 
         Only a part that begins a word with evidence can be the first of these.
-        The decoder decides whether the blanks belong there.
+        The next part must go on with a letter that follows in such a word. The
+        decoder decides whether the blanks belong there.
         """
-        opens = np.array([x for _, _, x in found])
+        opens, letter = (np.array([x[k] for x in found], dtype=np.int64)[parts.part] for k in (2, 3))
+        first = np.flatnonzero(opens[:-1])
+        first = first[np.isin(_then(opens[first], letter[first + 1]), self.continued)]
         joined: list[tuple[int, str, str, float]] = []
-        for first in np.flatnonzero(opens[parts.part]).tolist():
-            text, end = parts.text[first], first + 1
-            word = _LETTERS.findall(found[parts.part[first]][1])[-1]
+        for begin in first.tolist():
+            text, end = parts.text[begin], begin + 1
+            word = _LETTERS.findall(found[parts.part[begin]][1])[-1]
             while word in self.beginnings and end < len(parts.text) and parts.text[end] == text:
                 following = _LETTERS.search(found[parts.part[end]][1])
                 if not following:
                     break
                 word, end = word + following[0], end + 1
                 if (value := self.weigh(word)) > best[text]:
-                    joined.append((int(text), " ".join(parts.different[k] for k in parts.part[first:end]), word, value))
+                    joined.append((int(text), " ".join(parts.different[k] for k in parts.part[begin:end]), word, value))
         plain = self.restorer.restore([x for _, x, _, _ in joined])
         for (text, _, word, value), reading in zip(joined, plain, strict=True):
             if word in _LETTERS.findall(reading):
@@ -281,8 +295,8 @@ class ToxicityModel:
 
 def words(part: str, restored: str) -> list[str]:
     """Words of a part as restored, then those as written."""
-    if part == restored and part.isalpha():
-        return [part]
+    if restored.isalpha() and part.strip(_EDGES) == restored:
+        return [restored]
     found = _LETTERS.findall(restored)
     return found if part == restored else found + [x for x in _LETTERS.findall(part) if x not in found]
 
