@@ -87,3 +87,11 @@ def test_empty_tables(spark):
     empty = documents(spark, ["x"]).limit(0)
     assert cut_repeats(empty).isEmpty()
     assert group_near_copies(empty).isEmpty()
+
+
+def test_near_copies_without_ids_and_with_clashing_columns(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(None, text, 1, "a"), (None, text, 1, "a"), (5, text + " end", 2, "b"), (6, "something else that is alone here", 3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int, kept_key string")
+    assert {(r.doc_id, r.class_id, r.links) for r in group_near_copies(docs).collect()} == {(None, 5, 1), (5, 5, 1), (6, 6, 0)}
+    assert sorted((r.doc_id, r.kept_id, r.kept_key) for r in drop_near_copies(docs).collect()) == [(5, 2, "b"), (6, 3, None)]

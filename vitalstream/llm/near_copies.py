@@ -223,7 +223,8 @@ def group_near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float =
     keyed, runs = _with_keys(docs), runs_needed(similar, recall)
     picked = stage(choose_tokens(keyed, runs), "tokens")
     copies = picked.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    tokens = picked.join(copies, ["text_key", "doc_id"], "left_semi").dropDuplicates(["text_key"]).select("text_key", "tokens")
+    first = copies.select(F.col("text_key").alias("first_key"), F.col("doc_id").alias("first_id"))
+    tokens = picked.join(first, (F.col("text_key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["text_key"]).select("text_key", "tokens")
     copies = stage(copies, "texts")
     linked = stage(link_buckets(keyed, copies, choose_paths(tokens, runs), similar), "links")
     labelled = copies.join(label_groups(linked), "text_key", "left").join(linked.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
@@ -239,12 +240,13 @@ def group_near_copies(docs: DataFrame, similar: float = SIMILAR, recall: float =
 def drop_near_copies(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """One document of each class, the one with the least id, with all its columns.
 
-    Rows with equal id and text are one document and stay or go together.
+    Rows with equal id and text are one document and stay or go together. Rows
+    without an id go if a document with one represents them.
     """
     groups = group_near_copies(docs, similar)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    key = F.md5(F.col("text").cast("binary"))
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & key.eqNullSafe(F.col("kept_key"))
+    key = F.md5(docs["text"].cast("binary"))
+    same = docs["doc_id"].eqNullSafe(first["kept_id"]) & key.eqNullSafe(first["kept_key"])
     return docs.join(first, same, "left_semi")
 
 
