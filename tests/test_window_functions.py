@@ -140,3 +140,26 @@ def test_functions_may_return_frames_dicts_or_lists():
     for result in (pd.DataFrame({"b": [2], "a": [1]}), {"a": 1, "b": 2}, [{"a": 1, "b": 2}]):
         assert frame_of(result, ["a", "b"]).to_numpy().tolist() == [[1, 2]]
     assert frame_of([], ["a", "b"]).empty
+
+
+def test_readings_wait_where_the_intake_put_them(spark, scratch_dir):
+    work, topics = f"{scratch_dir}/work", ("ICU_room",)
+    for number, values in enumerate([[(1, 1.0), (25, 2.0)], [(26, 3.0)], [(27, 4.0), (31, 5.0)], [(45, 6.0)]]):
+        jobs.run_until_consumed(jobs.start_window_function(land(spark, scratch_dir, number, values), work, summary, "start long, signals string"))
+    # Each batch names those that open windows still need; nothing else holds a copy of their readings.
+    assert [sorted(intake.read_clock(spark, work, n, topics).open_batches) for n in range(4)] == [[0], [0, 1], [2], [3]]
+    closed = [sorted(r.offset for r in intake.closed_readings(spark, work, n, topics).collect()) for n in range(4)]
+    assert closed == [[0], [], [1, 100, 200], [201]]
+    assert not (Path(work) / "checkpoints" / "intake" / "state").exists()
+
+
+def test_groups_are_whole_across_batches():
+    from vitalstream.operators.sorted_groups import complete_groups
+
+    keys = ["a", "a", "b", None, None, "c"]
+    rows = pd.DataFrame({"k": keys, "n": range(6)})
+    for size in (1, 2, 4, 6):
+        batches = [rows[at : at + size].reset_index(drop=True) for at in range(0, 6, size)]
+        got = list(complete_groups(iter(batches), ["k"], with_keys=False))
+        assert [list(group["n"]) for _, group in got] == [[0, 1], [2], [3, 4], [5]]
+        assert all(list(group.columns) == ["n"] and list(group.index) == list(range(len(group))) for _, group in got)

@@ -10,23 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 
 
-def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+def group_starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Positions at which a new group begins; missing keys equal each other."""
+    new = np.zeros(len(rows), dtype=bool)
+    new[0] = True
+    for key in keys:
+        values, missing = rows[key].to_numpy(), rows[key].isna().to_numpy()
+        new[1:] |= (values[1:] != values[:-1]) & ~(missing[1:] & missing[:-1])
+    return np.flatnonzero(new)
+
+
+def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str], with_keys: bool = True) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each group's key and rows, with or without the key columns."""
     carry = None
     for pdf in batches:
-        if carry is not None and not carry.empty:
+        if carry is not None:
             pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        last = pdf.iloc[-1]
-        tail = pd.Series(True, index=pdf.index)
-        for k in keys:
-            tail &= pdf[k].isna() if pd.isna(last[k]) else pdf[k] == last[k]
-        carry = pdf[tail]
-        for key, group in pdf[~tail].groupby(keys, sort=False, dropna=False):
-            yield key, group.reset_index(drop=True)
-    if carry is not None and not carry.empty:
-        for key, group in carry.groupby(keys, sort=False, dropna=False):
-            yield key, group.reset_index(drop=True)
+        starts = group_starts(pdf, keys)
+        names = zip(*(pdf[key].iloc[starts].tolist() for key in keys))
+        rows = pdf if with_keys else pdf.drop(columns=keys)
+        for name, begin, end in zip(names, starts[:-1], starts[1:]):
+            group = rows.iloc[begin:end]
+            group.index = pd.RangeIndex(end - begin)
+            yield name, group
+        carry = pdf.iloc[starts[-1] :]
+    if carry is not None:
+        rows = carry if with_keys else carry.drop(columns=keys)
+        yield tuple(carry[key].iloc[0] for key in keys), rows.reset_index(drop=True)

@@ -1,8 +1,7 @@
-"""Run any function over closed windows of a stream.
+"""Run any function over the closed windows of a stream.
 
-The readings of an open window lie in append-only list state: a micro-batch adds
-its own readings and never rewrites earlier ones. A timer at the window's end
-hands all of them to the function, once.
+``intake.closed_readings`` gives the readings of the windows that a micro-batch
+closes. They are grouped like those of a table, and each group goes to the function, once.
 """
 
 from __future__ import annotations
@@ -10,19 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from vitalstream.config import ALERT_WINDOW_MS
+from vitalstream.functions.time import window_start_millis
+from vitalstream.operators.sorted_groups import complete_groups
 from vitalstream.session import ship_python_code
 from vitalstream.sources.records import POSITION
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-LIST_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows that a task gathers from several windows before it hands them on.
+ROWS_AT_ONCE = 10_000
 
 
 def frame_of(result, names: list[str]) -> pd.DataFrame:
@@ -33,82 +31,41 @@ def frame_of(result, names: list[str]) -> pd.DataFrame:
     return frame[names]
 
 
-class WindowRows(StatefulProcessor):
-    """Gathers the readings of one key and window and gives them to ``fn`` when the window closes."""
-
-    def __init__(self, fn: Callable, schema: pa.Schema, names: list[str], length_ms: int) -> None:
-        self.fn, self.schema, self.names, self.length_ms = fn, schema, names, length_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.rows = handle.getListState("rows", "batch binary")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] is not None:
-            for frame in rows:
-                batch = pa.RecordBatch.from_pandas(frame[self.schema.names], self.schema, preserve_index=False)
-                self.rows.appendValue((batch.serialize().to_pybytes(),))
-            self.handle.registerTimer(int(key[1]))
-        yield from ()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        batches = [pa.ipc.read_record_batch(pa.py_buffer(batch), self.schema) for (batch,) in self.rows.get()]
-        self.rows.clear()
-        frame = pa.Table.from_batches(batches, self.schema).to_pandas()
-        frame = frame.drop_duplicates(POSITION).sort_values(["event_time", *POSITION], ignore_index=True)
-        end = int(key[1])
-        bounds = pd.Timestamp(end - self.length_ms, unit="ms"), pd.Timestamp(end, unit="ms")
-        result = frame_of(self.fn((key[0], *bounds), frame), self.names)
-        if len(result):
-            yield result
-
-    def close(self) -> None:
-        pass
-
-
-def process_window_stream(
+def process_closed_windows(
     readings: DataFrame,
     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | dict | list[dict]],
     schema: StructType,
     key: str = "monitor_id",
     length_ms: int = ALERT_WINDOW_MS,
 ) -> DataFrame:
-    """Apply ``fn(key, window_readings)`` to every key and window of a stream that closes.
+    """Apply ``fn(key, window_readings)`` to every key and window of ``readings``.
 
-    ``readings`` carry a watermark on ``event_time`` and their record position.
     ``fn`` gets ``(key, window_start, window_end)`` (UTC) and the window's readings
     in order of event time, each record position once. It returns zero or more rows of
-    ``schema``: a frame, a dict or a list of dicts. Readings without a key only
-    advance the watermark.
+    ``schema``: a frame, a dict or a list of dicts. Readings without a key are left out.
 
-    The state needs Spark's RocksDB store: start the query within ``list_state``.
+    One shuffle brings each window's readings together, sorted; a task holds one
+    Arrow batch and one window at a time.
     """
-    columns = readings.columns
-    # The window keeps the watermark's mark and event_time loses it, so that Spark
-    # drops readings of closed windows and not all that are out of order.
-    rows = readings.withColumn("window", F.window("event_time", f"{length_ms} milliseconds"))
-    rows = rows.withColumn("event_time", F.timestamp_micros(F.unix_micros("event_time")))
-    rows = rows.withColumn("window_key", F.col(key)).withColumn("window_ms", F.unix_millis("window.end"))
-    arrow = to_arrow_schema(readings.schema)
-    arrow = pa.schema([pa.field(x.name, pa.timestamp("us") if pa.types.is_timestamp(x.type) else x.type) for x in arrow])
-    ship_python_code()
-    processor = WindowRows(fn, arrow, schema.names, length_ms)
-    grouped = rows.select("window_key", "window_ms", "window", *columns).groupBy("window_key", "window_ms")
-    return grouped.transformWithStateInPandas(processor, schema, "append", "eventTime")
-
-
-class list_state:
-    """While it lasts, streaming queries start with the state store that keeps lists."""
+    names = schema.names
+    start = window_start_millis("event_time", length_ms)
+    rows = readings.where(F.col(key).isNotNull()).select(F.col(key).alias("window_key"), start.alias("window_ms"), *readings.columns)
+    rows = rows.repartition("window_key", "window_ms").distinct()
+    rows = rows.sortWithinPartitions("window_key", "window_ms", "event_time", *POSITION)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames, size = [], 0
+        for (name, ms), group in complete_groups(batches, ["window_key", "window_ms"], with_keys=False):
+            bounds = pd.Timestamp(ms, unit="ms"), pd.Timestamp(ms + length_ms, unit="ms")
+            result = fn((name, *bounds), group)
+            if len(result):
+                frames.append(frame_of(result, names))
+                size += len(frames[-1])
+            if size >= ROWS_AT_ONCE:
+                yield pd.concat(frames, ignore_index=True)
+                frames, size = [], 0
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
 
-    def __init__(self, spark) -> None:
-        self.conf = spark.conf
-
-    def __enter__(self) -> None:
-        self.before = self.conf.get(STATE_STORE, None)
-        self.conf.set(STATE_STORE, LIST_STATE_STORE)
-
-    def __exit__(self, *_) -> None:
-        if self.before is None:
-            self.conf.unset(STATE_STORE)
-        else:
-            self.conf.set(STATE_STORE, self.before)
+    ship_python_code()
+    return rows.mapInPandas(run, schema)
