@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, invented_texts
-from vitalstream.llm.characters import CharacterModel, count_runs, fit, pack, read_letters
+from vitalstream.llm.characters import CharacterModel, count_runs, fit, fold, pack, read_letters
 from vitalstream.llm.language import keep_known_languages, predict_languages, train_languages
 from vitalstream.llm.personal_data import KINDS, find_personal_data, mask_personal_data, passes_luhn, pattern_spans, train_field
 from vitalstream.llm.toxicity import Restorer, score_documents, train_toxicity
@@ -118,3 +118,15 @@ def test_odd_texts_do_not_break_the_models(spark):
     empty = docs.limit(0)
     assert score_documents(empty, train_toxicity(empty, labels.limit(0))).isEmpty()
     assert find_personal_data(empty, train_field(empty)).isEmpty()
+
+
+def test_usual_bits_come_from_every_training_text(spark):
+    # Made-up texts; more than any fixed number of documents would show.
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat(repeat('ab ', 40), md5(cast(id as string)), repeat(' cab', 3)) as text", "if(id % 3 = 0, 'xx', 'yy') as lang")
+    model = train_languages(docs)
+    rows = docs.where(fold() != 1).toArrow()
+    bits, lengths = model.characters.cross_entropies(rows["text"].combine_chunks())
+    lang = np.array(rows["lang"].to_pylist())
+    assert (lengths >= 100).all()
+    want = [bits[lang == name, k].mean() for k, name in enumerate(model.characters.languages)]
+    assert np.allclose(model.usual, want, rtol=1e-12)

@@ -152,6 +152,11 @@ class CharacterModel:
         """Log2 probability of a character that a language has never seen."""
         return np.array([table.rest for table in self.tables])
 
+    def only(self, language: str) -> CharacterModel:
+        """The model of one of the languages; it's empty if no text of that language had a letter."""
+        tables = [table for name, table in zip(self.languages, self.tables) if name == language]
+        return CharacterModel([language] * len(tables), tables)
+
     def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
         """For each run and language, the log2 probability of its last character after the others."""
         return np.stack([table.look_up(packed) for table in self.tables], axis=1)

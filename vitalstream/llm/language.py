@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +21,6 @@ from vitalstream.llm.tables import read_table, ship_package
 from vitalstream.llm.words import slices
 
 UNKNOWN = "und"
-#: About so many training documents show how many bits a language's texts need.
-CALIBRATION = 4000
 #: How far a text may be from its language's usual bits towards those of blind guessing.
 TOLERANCE = 0.5
 
@@ -46,31 +45,29 @@ class LanguageModel:
         return names[np.where(some, best, -1)], np.where(some, 1 / odds, 0.0), np.where(some, least, 0.0), some & (least <= limit)
 
 
-def train_languages(docs: DataFrame, calibration: int = CALIBRATION) -> LanguageModel:
+def train_languages(docs: DataFrame) -> LanguageModel:
     """Learn every language in ``lang`` from all training documents that name one.
 
-    The counts cover every text. Only the usual number of bits is taken from a
-    sample of about ``calibration`` documents, chosen by a hash of their id.
+    The counts cover every text, and so does the usual number of bits: the mean over
+    a language's texts of 100 characters or more, each under its own language only.
     """
     known = docs.where((fold() != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     model = LanguageModel(fit(count_runs(known)), np.zeros(0))
     languages = model.characters.languages
     if not languages:
         return model
-    share = min(1.0, calibration / max(1, known.count()))
     shared = docs.sparkSession.sparkContext.broadcast(model.characters)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in slices(batch["text"], 1 << 20):
                 part = batch.slice(begin, end - begin)
-                bits, lengths = shared.value.cross_entropies(part["text"])
-                own = np.searchsorted(languages, np.array(part["lang"].to_pylist(), dtype=str))
-                long = lengths >= 100
-                yield pa.record_batch([part["lang"].filter(pa.array(long)), pa.array(bits[np.arange(len(bits)), own][long])], names=["lang", "bits"])
+                for name in part["lang"].unique().to_pylist():
+                    bits, lengths = shared.value.only(name).cross_entropies(part["text"].filter(pc.equal(part["lang"], name)))
+                    long = bits[lengths >= 100, 0]
+                    yield pa.record_batch([pa.array([name] * len(long), pa.string()), pa.array(long)], names=["lang", "bits"])
 
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    measured = dict(sample.select("text", "lang").mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(F.avg("bits")).collect())
+    measured = dict(known.select("text", "lang").mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(F.avg("bits")).collect())
     model.usual = np.array([measured.get(x, -model.characters.rest[k] / 2) for k, x in enumerate(languages)])
     return model
 
