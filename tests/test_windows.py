@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tests.conftest import folders
@@ -116,3 +117,15 @@ def test_archive_projection_and_manifest(spark, folder):
         name = f"{p}/{p}_{lab}.parquet"
         want_m |= {(name, p, lab, "ecg_signal"), (name + ".md5", p, lab, "ecg_checksum")}
     assert manifest == want_m
+
+
+def test_small_lake_folders_are_written_by_several_tasks(spark, scratch_dir):
+    from vitalstream.sources.tables import new_database, register_partitioned_table
+
+    name = f"{new_database(spark, f'{scratch_dir}/database')}.lake"
+    rows = spark.range(200).selectExpr("id % 40 as archive_key", "id as value")
+    register_partitioned_table(spark, rows, f"{scratch_dir}/lake", name, ["archive_key"])
+    table = spark.table(name)
+    assert {tuple(r) for r in table.select("archive_key", "value").collect()} == {(n % 40, n) for n in range(200)}
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1)
+    assert table.select(task).distinct().count() > 1
