@@ -117,3 +117,11 @@ def test_checksums_are_taken_in_pieces(spark, scratch_dir):
 def test_published_archive_is_sound(spark, sf0001):
     found = archiving.archive_store_check(spark, sf0001)
     assert {r.status for r in found.collect()} == {"ok"} and found.count() > 100
+
+
+def test_checksums_of_listed_places(spark, scratch_dir):
+    Path(scratch_dir, "a").mkdir()
+    Path(scratch_dir, "a", "x y%25.parquet").write_bytes(b"made up")
+    places = spark.createDataFrame([("a/x y%25.parquet",), ("a/gone.parquet",)], "place string")
+    got = {tuple(r) for r in lake_files.checksums_at(places, scratch_dir, chunk=3).collect()}
+    assert got == {("a/x y%25.parquet", 7, hashlib.md5(b"made up").hexdigest()), ("a/gone.parquet", None, None)}

@@ -53,21 +53,32 @@ def stored_checksums(spark: SparkSession, root: str, pattern: str = "*.parquet",
     larger than their memory. A file that cannot be read fails the job; empty files are not listed.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-    files = reader.load(root).select("path", F.col("length").alias("size"))
+    base = re.sub(r"^[a-z0-9]+:/+", "/", root.rstrip("/")) + "/"
+    return checksums_at(reader.load(root).select(F.substring_index("path", base, -1).alias("place")), root, chunk)
+
+
+def checksums_at(places: DataFrame, root: str, chunk: int = CHUNK) -> DataFrame:
+    """Size and MD5 of the stored file at each ``place`` under ``root``; both are null if there is none.
+
+    Tasks look the files up themselves, so that no listing of the store passes through the driver.
+    """
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = filesystem(root)
         for batch in batches:
-            found = []
-            for path in batch["path"]:
-                storage, place = filesystem(path)
+            sizes, found = [], []
+            for place in batch["place"]:
+                path = f"{base.rstrip('/')}/{place}"
+                info = storage.get_file_info(path)
                 digest = hashlib.md5()
-                with storage.open_input_stream(place) as stream:
-                    while data := stream.read(chunk):
-                        digest.update(data)
-                found.append(digest.hexdigest())
-            yield batch.assign(md5=found)
+                if info.is_file:
+                    with storage.open_input_stream(path) as stream:
+                        while data := stream.read(chunk):
+                            digest.update(data)
+                sizes.append(info.size if info.is_file else None)
+                found.append(digest.hexdigest() if info.is_file else None)
+            yield batch.assign(size=pd.array(sizes, dtype="Int64"), md5=found)
 
     ship_python_code()
-    base = re.sub(r"^[a-z0-9]+:/+", "/", root.rstrip("/")) + "/"
-    summed = files.repartition(spark.sparkContext.defaultParallelism * 4).mapInPandas(digests, "path string, size long, md5 string")
-    return summed.select(F.substring_index("path", base, -1).alias("place"), "size", "md5")
+    tasks = places.sparkSession.sparkContext.defaultParallelism * 4
+    return places.select("place").repartition(tasks).mapInPandas(digests, "place string, size long, md5 string")
