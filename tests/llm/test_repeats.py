@@ -1,8 +1,10 @@
 """Repeated passages, near copies and test items against plain nested loops."""
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, invented_texts
+from vitalstream.llm import repeated_text
 from vitalstream.llm.decontamination import drop_leaks, find_leaks
 from vitalstream.llm.near_copies import drop_near_copies, group_near_copies, runs_needed
 from vitalstream.llm.repeated_text import cut_repeats
@@ -95,3 +97,9 @@ def test_near_copies_without_ids_and_with_clashing_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int, kept_key string")
     assert {(r.doc_id, r.class_id, r.links) for r in group_near_copies(docs).collect()} == {(None, 5, 1), (5, 5, 1), (6, 6, 0)}
     assert sorted((r.doc_id, r.kept_id, r.kept_key) for r in drop_near_copies(docs).collect()) == [(5, 2, "b"), (6, 3, None)]
+
+
+def test_a_worker_takes_up_a_megabyte_of_text_at_once():
+    batch = pa.record_batch([pa.array(["word " * 200] * 5000)], names=["text"])
+    parts = [part["text"][0].as_py() for part in repeated_text._per_slice(iter([batch]), lambda part, words, rows: [pa.array([part["text"].nbytes])], ["text"])]
+    assert len(parts) > 1 and max(parts) < 1.1 * 2**20

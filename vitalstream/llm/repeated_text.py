@@ -22,6 +22,7 @@ from vitalstream.llm.words import hash_runs, hash_spans, hash_words, mix, slices
 
 WINDOW = 20
 SEED = 6
+_SLICE = 1 << 20  # bytes of text that a worker takes up at once; it needs about 20 times that for hashes and places
 _PLACE = np.uint64((1 << 22) - 1)
 _REACH = WINDOW - SEED  # words on either side of a seed that a run through it can hold
 
@@ -57,7 +58,7 @@ def winnow(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _per_slice(batches: Iterator[pa.RecordBatch], work: Callable[..., list[pa.Array]], names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, end in slices(batch["text"]):
+        for begin, end in slices(batch["text"], _SLICE):
             part = batch.slice(begin, end - begin)
             words, rows = hash_words(*utf8(part["text"]))
             yield pa.record_batch(work(part, words, rows), names=names)
@@ -172,7 +173,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in slices(batch["text"]):
+            for begin, end in slices(batch["text"], _SLICE):
                 part = batch.slice(begin, end - begin)
                 rows = []
                 for i, text in enumerate(part["text"].cast(pa.binary())):
