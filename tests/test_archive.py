@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,3 +127,17 @@ def test_publish_lists_objects_with_tags(spark, sf0001):
         side = f"{r.md5}  {name.rsplit('/', 1)[-1]}\n".encode()
         assert sidecars[name + ".md5"].size == len(side)
         assert sidecars[name + ".md5"].md5 == hashlib.md5(side).hexdigest()
+
+
+def test_archive_files_hold_their_readings_and_little_else(spark, scratch_dir):
+    # Made-up readings: 40 patients with three readings in each of two minutes.
+    readings = spark.range(240).selectExpr(
+        "'m' monitor_id", "concat('p', id % 40) patient_id", "'ICU' room", "string(id) created", "double(id) ecg_signal", "'II' lead", "if(id % 7 = 0, null, 500) sampling_rate",
+        "timestamp_seconds(1772431200 + 60 * (id % 2) + id div 80) event_time", "'ICU_room' topic", "0 partition", "id offset",
+    )
+    result = archive.run_archive(spark, readings, scratch_dir)
+    found = [pq.ParquetFile(path) for path in Path(result.objects_dir).glob("*/*.parquet")]
+    assert len(found) == result.files.count() == 40
+    assert sorted(x for file in found for x in file.read()["ecg_signal"].to_pylist()) == list(range(240))
+    assert sum(file.read()["sampling_rate"].null_count for file in found) == 35
+    assert all(b"pandas" not in (file.schema_arrow.metadata or {}) for file in found)

@@ -4,6 +4,7 @@ import hashlib
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,13 @@ def test_groups_are_whole_across_batches():
         got = list(complete_groups(iter(batches), ["k"], with_keys=False))
         assert [list(group["n"]) for _, group in got] == [[0, 1], [2], [3, 4], [5]]
         assert all(list(group.columns) == ["n"] and list(group.index) == list(range(len(group))) for _, group in got)
+
+
+def test_tables_of_groups_are_whole_across_batches():
+    from vitalstream.operators.sorted_groups import complete_tables
+
+    rows = pa.table({"k": ["a", "a", "b", None, None, "c", "c"], "j": [1, 1, 1, 1, 1, 1, 2], "n": range(7)})
+    for size in (1, 2, 4, 7):
+        got = list(complete_tables(iter(rows.to_batches(size)), ["k", "j"]))
+        assert [(key, group["n"].to_pylist()) for key, group in got] == [(("a", 1), [0, 1]), (("b", 1), [2]), ((None, 1), [3, 4]), (("c", 1), [5]), (("c", 2), [6])]
+    assert not list(complete_tables(iter(rows[:0].to_batches()), ["k", "j"]))

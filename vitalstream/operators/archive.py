@@ -107,38 +107,39 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
     import hashlib
     import posixpath
 
-    import pandas as pd
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from vitalstream.operators.sorted_groups import complete_groups
+    from vitalstream.operators.sorted_groups import complete_tables
     from vitalstream.session import ship_python_code
     from vitalstream.sources.objects import filesystem, object_path, put, sidecar_text
 
     with_sidecar = LAYOUTS[layout]["sidecar"]
     patient_layout = layout == "patient"
-    file_schema = pa.schema(
+    published_schema = pa.schema(
         [
-            ("monitor_id", pa.string()),
-            ("patient_id", pa.string()),
-            ("room", pa.string()),
-            ("timestamp", pa.string()),
-            ("ecg_signal", pa.float64()),
-            ("lead", pa.string()),
-            ("sampling_rate", pa.int64()),
+            ("object_name", pa.string()),
+            ("archive_key", pa.string()),
+            ("label", pa.string()),
+            ("rows", pa.int64()),
+            ("size", pa.int64()),
+            ("md5", pa.string()),
+            ("sidecar", pa.string()),
         ]
     )
 
+    def listed(out):
+        return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*out), published_schema)], schema=published_schema)
+
     def run(batches):
         fs, base = filesystem(objects_dir)
         out = []
-        for (key, label), g in complete_groups(batches, ["archive_key", "label"]):
+        for (key, label), group in complete_tables(batches, ["archive_key", "label"]):
             name = f"{key}/{key}_{label}.parquet" if patient_layout else f"{key}_{label}.parquet"
-            frame = g[["monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate"]]
-            frame = frame.rename(columns={"created": "timestamp"})
-            table = pa.Table.from_pandas(frame, schema=file_schema, preserve_index=False)
+            table = group.select(["monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate"])
             sink = pa.BufferOutputStream()
-            pq.write_table(table, sink, compression="snappy")
+            # Dictionaries and Arrow's own schema take a third of the time of a file with few readings.
+            pq.write_table(table.rename_columns(ARCHIVE_COLUMNS), sink, compression="snappy", use_dictionary=len(group) > 1000, store_schema=False)
             data = sink.getvalue().to_pybytes()
 
             def tags(kind, key=key, label=label):
@@ -150,15 +151,15 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
             if with_sidecar:
                 side = sidecar_text(digest, posixpath.basename(name))
                 put(fs, object_path(base, name + ".md5"), side.encode("utf-8"), tags("ecg_checksum"))
-            out.append((name, key, label, len(g), len(data), digest, side))
+            out.append((name, key, label, len(group), len(data), digest, side))
             if len(out) >= 1000:
-                yield pd.DataFrame(out, columns=["object_name", "archive_key", "label", "rows", "size", "md5", "sidecar"])
+                yield listed(out)
                 out = []
         if out:
-            yield pd.DataFrame(out, columns=["object_name", "archive_key", "label", "rows", "size", "md5", "sidecar"])
+            yield listed(out)
 
     ship_python_code()
-    return rows.mapInPandas(run, PUBLISHED_SCHEMA)
+    return rows.mapInArrow(run, PUBLISHED_SCHEMA)
 
 
 def manifest_rows(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Walk key groups of a partition that Spark has clustered and sorted.
 
-Used inside ``mapInPandas``: the input partition arrives as Arrow batches in
+Used inside ``mapInPandas`` and ``mapInArrow``: the input partition arrives as Arrow batches in
 key order; a group that straddles two batches is carried over to the next
 one, so every complete group is handed over exactly once and memory stays
 bounded by one batch plus one group.
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def group_starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
@@ -43,3 +44,29 @@ def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str], with_keys:
     if carry is not None:
         rows = carry if with_keys else carry.drop(columns=keys)
         yield tuple(carry[key].iloc[0] for key in keys), rows.reset_index(drop=True)
+
+
+def complete_tables(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each group's key and rows as a slice of an Arrow table.
+
+    Making a frame costs milliseconds and a slice microseconds, which counts where groups are small and many.
+    """
+    carry = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if carry is not None:
+            table = pa.concat_tables([carry, table]).combine_chunks()
+        if not len(table):
+            continue
+        new = np.zeros(len(table), dtype=bool)
+        new[0] = True
+        for key in keys:
+            codes = table[key].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+            new[1:] |= codes[1:] != codes[:-1]
+        starts = np.flatnonzero(new)
+        names = list(zip(*(table[key].take(pa.array(starts)).to_pylist() for key in keys)))
+        for name, begin, end in zip(names, starts[:-1], starts[1:]):
+            yield name, table.slice(begin, end - begin)
+        carry, last = table.slice(starts[-1]), names[-1]
+    if carry is not None:
+        yield last, carry
