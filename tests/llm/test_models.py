@@ -130,3 +130,12 @@ def test_usual_bits_come_from_every_training_text(spark):
     assert (lengths >= 100).all()
     want = [bits[lang == name, k].mean() for k, name in enumerate(model.characters.languages)]
     assert np.allclose(model.usual, want, rtol=1e-12)
+
+
+def test_noise_does_not_vouch_for_itself(spark):
+    # Made-up texts; the noise claims to be of one of the languages.
+    rows, draw = invented_languages(), random.Random(8)
+    noise = [(k, " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(60)), rows[0][2], "s") for k in range(1000, 1006)]
+    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, source string")
+    assert {r.f for r in docs.where("doc_id >= 1000").select(fold().alias("f")).collect()} == {0, 1, 2}
+    assert sorted(r.doc_id for r in keep_known_languages(docs).collect()) == [k for k, *_ in rows]

@@ -45,13 +45,13 @@ class LanguageModel:
         return names[np.where(some, best, -1)], np.where(some, 1 / odds, 0.0), np.where(some, least, 0.0), some & (least <= limit)
 
 
-def train_languages(docs: DataFrame) -> LanguageModel:
-    """Learn every language in ``lang`` from all training documents that name one.
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """Learn every language in ``lang`` from all documents that name one.
 
     The counts cover every text, and so does the usual number of bits: the mean over
-    a language's texts of 100 characters or more, each under its own language only.
+    a language's texts that hold a letter, each under its own language only.
     """
-    known = docs.where((fold() != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     model = LanguageModel(fit(count_runs(known)), np.zeros(0))
     languages = model.characters.languages
     if not languages:
@@ -64,14 +64,19 @@ def train_languages(docs: DataFrame) -> LanguageModel:
                 part = batch.slice(begin, end - begin)
                 for name in part["lang"].unique().to_pylist():
                     bits, lengths = shared.value.only(name).cross_entropies(part["text"].filter(pc.equal(part["lang"], name)))
-                    long = bits[lengths >= 100, 0]
-                    yield pa.record_batch([pa.array([name] * len(long), pa.string()), pa.array(long)], names=["lang", "bits"])
+                    found = bits[lengths > 0, 0]
+                    yield pa.record_batch([pa.array([name] * len(found), pa.string()), pa.array(found)], names=["lang", "bits"])
 
-    measured = dict(known.select("text", "lang").mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(F.avg("bits")).collect())
+    measured = dict(known.mapInArrow(measure, "lang string, bits double").groupBy("lang").agg(F.avg("bits")).collect())
     model.usual = np.array([measured.get(x, -model.characters.rest[k] / 2) for k, x in enumerate(languages)])
     return model
 
 
+def train_languages(docs: DataFrame) -> LanguageModel:
+    """Learn from all documents but those held out for tests."""
+    return learn_languages(docs.where(fold() != 1))
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A row for each document: language, score, bits per character, and whether it is accepted.
 
@@ -93,18 +98,27 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, with all their columns."""
+    """The documents whose language is recognised, with all their columns.
+
+    All documents teach. Each is judged by what those of the other folds have taught,
+    since noise that names a language would fit a model that has learned from it.
+    """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(train_languages(docs))
+    own = F.coalesce(fold(), F.lit(0))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column(batch.schema.names.index("text"))
-            for begin, end in slices(text, 1 << 20):
-                accepted = shared.value.predict(text.slice(begin, end - begin))[3]
-                yield batch.slice(begin, end - begin).filter(pa.array(accepted))
+    def judge(part: int) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(own != part)))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                text = batch.column(batch.schema.names.index("text"))
+                for begin, end in slices(text, 1 << 20):
+                    accepted = shared.value.predict(text.slice(begin, end - begin))[3]
+                    yield batch.slice(begin, end - begin).filter(pa.array(accepted))
+
+        return docs.where(own == part).mapInArrow(keep, T.StructType(docs.schema.fields))
 
-    return docs.mapInArrow(keep, T.StructType(docs.schema.fields))
+    return judge(0).union(judge(1)).union(judge(2))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
