@@ -10,6 +10,7 @@ from tests.conftest import folders
 from tests.helpers import envelope, reading, records
 from vitalstream.operators import alerts, decode, windows
 from vitalstream.plans import alerting, readings
+from vitalstream.sources import records as sources
 
 
 def as_ms(ts):
@@ -218,3 +219,12 @@ def test_alert_topic_sink_records(spark, sf001):
         for (m, p, _room, t, v, s, e) in model.spike_alerts(sf001)
     )
     assert got == want
+
+
+def test_whole_records_meet_by_position_before_copies_are_dropped(spark, monkeypatch):
+    monkeypatch.setattr(sources, "RECORDS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("'ICU_room' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp", "cast(string(id) as binary) value")
+    scan = sources.raw_record_scan(rows.union(rows))
+    assert scan.rdd.getNumPartitions() == 20 and scan.count() == 1000
+    plan = scan._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1]

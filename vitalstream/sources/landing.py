@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstream.sources.records import POSITION, RECORD_SCHEMA, distinct_positions
+from vitalstream.sources.records import POSITION, RECORD_SCHEMA, distinct_records
 
 
 def land_records(spark: SparkSession, records: DataFrame, location: str) -> DataFrame:
@@ -15,7 +15,7 @@ def land_records(spark: SparkSession, records: DataFrame, location: str) -> Data
     """
     spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(location)
     landed = spark.read.schema(RECORD_SCHEMA).parquet(location).select(*POSITION)
-    new = distinct_positions(records).join(landed, POSITION, "left_anti")
+    new = distinct_records(records).join(landed, POSITION, "left_anti")
     new.select(*RECORD_SCHEMA.fieldNames()).write.mode("append").parquet(location)
     return spark.read.schema(RECORD_SCHEMA).parquet(location)
 
