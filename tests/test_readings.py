@@ -1,6 +1,7 @@
 """Decoding, windows and alerts compared with the plain-Python model."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +229,10 @@ def test_whole_records_meet_by_position_before_copies_are_dropped(spark, monkeyp
     assert scan.rdd.getNumPartitions() == 20 and scan.count() == 1000
     plan = scan._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
+def test_decoder_is_compiled(spark, capsys):
+    # The JVM interprets generated methods of more than 8000 bytes. The reading is made up for the test.
+    decode.parse_records(records(spark, [envelope(reading(1, 0.7))])).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

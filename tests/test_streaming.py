@@ -118,3 +118,13 @@ def test_replayed_batches_emit_nothing_twice(spark, sf001, scratch_dir):
     _forget_commits(f"{land}/checkpoints/alert_table")
     jobs.run_until_consumed(jobs.start_alert_landing(stream_records(spark, sf001, "alert_records"), table, land))
     assert Counter(tuple(r) for r in table.read().collect()) == stored_once
+
+
+def test_one_large_file_is_decoded_by_several_tasks(spark, scratch_dir):
+    # One file that holds all records (readings made up for the test); each task writes a file of its own.
+    records(spark, [envelope(reading(s, 0.7)) for s in range(100)]).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    jobs.run_until_consumed(jobs.start_archive(_landing_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/work"))
+    taken = spark.read.parquet(f"{scratch_dir}/work/intake")
+    assert taken.count() == 100 and len(taken.inputFiles()) > 1
+    files = jobs.read_batches(spark, f"{scratch_dir}/work/files", jobs.FILES_SCHEMA)
+    assert [r.rows for r in files.collect()] == [60]

@@ -110,7 +110,7 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from vitalstream.operators.sorted_groups import complete_tables
+    from vitalstream.operators.sorted_groups import complete_slices
     from vitalstream.session import ship_python_code
     from vitalstream.sources.objects import filesystem, object_path, put, sidecar_text
 
@@ -134,13 +134,14 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
     def run(batches):
         fs, base = filesystem(objects_dir)
         out = []
-        for (key, label), group in complete_tables(batches, ["archive_key", "label"]):
+        batches = (batch.rename_columns({"created": "timestamp"}) for batch in batches)
+        for (key, label), group in complete_slices(batches, ["archive_key", "label"], ARCHIVE_COLUMNS):
             name = f"{key}/{key}_{label}.parquet" if patient_layout else f"{key}_{label}.parquet"
-            table = group.select(["monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate"])
             sink = pa.BufferOutputStream()
             # Dictionaries and Arrow's own schema take a third of the time of a file with few readings.
-            pq.write_table(table.rename_columns(ARCHIVE_COLUMNS), sink, compression="snappy", use_dictionary=len(group) > 1000, store_schema=False)
-            data = sink.getvalue().to_pybytes()
+            with pq.ParquetWriter(sink, group.schema, compression="snappy", use_dictionary=len(group) > 1000, store_schema=False) as writer:
+                writer.write_batch(group)
+            data = sink.getvalue()
 
             def tags(kind, key=key, label=label):
                 return {"patient_id": key, "timestamp": label, "data_type": kind} if with_sidecar else None

@@ -12,11 +12,14 @@ Python runs per row and the decoder works the same on a stream.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalstream.config import READING_FIELDS
-from vitalstream.functions.json import member, member_text, strict_json_from_parts, strict_json_parts
+from vitalstream.functions.json import is_one_document, member_text, members_from_parts, strict_json_parts
 from vitalstream.functions.signal import is_finite, to_float32
 from vitalstream.functions.time import event_time_from_created
 from vitalstream.operators.fence import fence
@@ -83,6 +86,7 @@ def _rate(x: Column) -> Column:
     )
 
 
+TEXT_FIELDS = ["monitor_id", "patient_id", "room", "created", "lead"]
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
@@ -94,9 +98,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` and ``event_time``.
 
     The work is split in small projections (parse, extract, convert, check)
-    so that every parsed document and field is computed once per row and the
-    generated code of each stays within the JVM's method size limit. The
-    result passes a ``fence``, so later filters (on ``reason`` or
+    so that every parsed document and field is computed once per row. The
+    fences between them keep each generated method below 8000 bytes, beyond
+    which the JVM interprets a method instead of compiling it. The result
+    passes a ``fence`` too, so later filters (on ``reason`` or
     ``event_time``) test the finished columns instead of re-inlining the
     whole decode into the filter condition.
     """
@@ -109,44 +114,28 @@ def parse_records(records: DataFrame) -> DataFrame:
         wrapped.alias("_wrapped"),
         digest.alias("_digest"),
     )
-    stage = stage.select(
-        *RECORD_COLUMNS, "_utf8", strict_json_from_parts(F.col("_wrapped"), F.col("_digest")).alias("_doc")
-    )
-    doc = F.col("_doc")
-    stage = stage.select(
-        *RECORD_COLUMNS,
-        "_utf8",
-        doc.isNotNull().alias("_json"),
-        *[member(doc, f"$.payload.{k}").alias(f"_{k}") for k in READING_FIELDS],
-    )
-    field_text = lambda k: member_text(F.col(f"_{k}"), F.col("value").cast("string"), f"$.payload.{k}")
-    all_present = None
-    for k in READING_FIELDS:
-        present = F.col(f"_{k}").isNotNull()
-        all_present = present if all_present is None else all_present & present
+    wrapped, digest = F.col("_wrapped"), F.col("_digest")
     stage = stage.select(
         *RECORD_COLUMNS,
         "_utf8",
-        "_json",
-        all_present.alias("_fields"),
-        *[field_text(k).alias(k) for k in ("monitor_id", "patient_id", "room", "created")],
-        _signal_raw(F.col("_ecg_signal")).alias("_signal_raw"),
-        field_text("lead").alias("lead"),
-        _rate(F.col("_sampling_rate")).alias("sampling_rate"),
+        F.coalesce(is_one_document(wrapped, digest), F.lit(False)).alias("_json"),
+        members_from_parts(wrapped, digest, ".payload", READING_FIELDS).alias("_payload"),
     )
+    stage = fence(stage)
+    field = {k: F.col(f"_payload.{k}") for k in READING_FIELDS}
     stage = stage.select(
         *RECORD_COLUMNS,
         "_utf8",
         "_json",
-        "_fields",
-        "monitor_id",
-        "patient_id",
-        "room",
-        "created",
-        _signal(F.col("_signal_raw")).alias("ecg_signal"),
-        "lead",
-        "sampling_rate",
+        reduce(and_, [member.isNotNull() for member in field.values()]).alias("_fields"),
+        *[member_text(field[k], F.col("value").cast("string"), f"$.payload.{k}").alias(k) for k in TEXT_FIELDS],
+        field["ecg_signal"].alias("_ecg_signal"),
+        field["sampling_rate"].alias("_sampling_rate"),
     )
+    stage = fence(stage)
+    kept = [*RECORD_COLUMNS, "_utf8", "_json", "_fields", *TEXT_FIELDS]
+    stage = stage.select(*kept, _signal_raw(F.col("_ecg_signal")).alias("_signal_raw"), _rate(F.col("_sampling_rate")).alias("sampling_rate"))
+    stage = stage.select(*kept, _signal(F.col("_signal_raw")).alias("ecg_signal"), "sampling_rate")
     reason = (
         F.when(F.col("value").isNull(), REASON_NULL_VALUE)
         .when(~F.col("_utf8"), REASON_UTF8)

@@ -46,27 +46,27 @@ def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str], with_keys:
         yield tuple(carry[key].iloc[0] for key in keys), rows.reset_index(drop=True)
 
 
-def complete_tables(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """Each group's key and rows as a slice of an Arrow table.
+def complete_slices(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each group's key and its rows' ``columns`` as a slice of an Arrow batch.
 
     Making a frame costs milliseconds and a slice microseconds, which counts where groups are small and many.
     """
     carry = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
         if carry is not None:
-            table = pa.concat_tables([carry, table]).combine_chunks()
-        if not len(table):
+            batch = pa.concat_batches([carry, batch])
+        if not len(batch):
             continue
-        new = np.zeros(len(table), dtype=bool)
+        new = np.zeros(len(batch), dtype=bool)
         new[0] = True
         for key in keys:
-            codes = table[key].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+            codes = batch[key].dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
             new[1:] |= codes[1:] != codes[:-1]
         starts = np.flatnonzero(new)
-        names = list(zip(*(table[key].take(pa.array(starts)).to_pylist() for key in keys)))
+        names = list(zip(*(batch[key].take(pa.array(starts)).to_pylist() for key in keys)))
+        rows = batch.select(columns)
         for name, begin, end in zip(names, starts[:-1], starts[1:]):
-            yield name, table.slice(begin, end - begin)
-        carry, last = table.slice(starts[-1]), names[-1]
+            yield name, rows.slice(begin, end - begin)
+        carry, last = batch.slice(starts[-1]), names[-1]
     if carry is not None:
-        yield last, carry
+        yield last, carry.select(columns)
