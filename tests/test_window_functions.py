@@ -174,3 +174,17 @@ def test_tables_of_groups_are_whole_across_batches():
         got = list(complete_tables(iter(rows.to_batches(size)), ["k", "j"]))
         assert [(key, group["n"].to_pylist()) for key, group in got] == [(("a", 1), [0, 1]), (("b", 1), [2]), ((None, 1), [3, 4]), (("c", 1), [5]), (("c", 2), [6])]
     assert not list(complete_tables(iter(rows[:0].to_batches()), ["k", "j"]))
+
+
+def test_one_large_row_group_is_decoded_by_all_tasks(spark, scratch_dir):
+    values = [envelope(reading(k % 50, k / 1000)) for k in range(2000)]
+    records(spark, values).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")  # several splits, of which one holds the row group
+    try:
+        stream = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{scratch_dir}/landing")
+        jobs.run_until_consumed(jobs.start_archive(stream, f"{scratch_dir}/work"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    taken = spark.read.parquet(f"{scratch_dir}/work/intake").groupBy(F.input_file_name()).count().collect()
+    assert sum(file["count"] for file in taken) == 2000
+    assert max(file["count"] for file in taken) < 500

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from vitalstream.config import ARCHIVE_WINDOW_MS, MONITOR_BUCKET, PATIENT_BUCKET
 from vitalstream.functions.time import label_time, utc_label, utc_wall_time
 from vitalstream.sources.objects import object_place, sidecar_column
-from vitalstream.sources.records import POSITION
+from vitalstream.sources.records import POSITION, even_tasks
 
 ARCHIVE_COLUMNS = ["monitor_id", "patient_id", "room", "timestamp", "ecg_signal", "lead", "sampling_rate"]
 
@@ -88,7 +88,9 @@ def archive_rows(readings: DataFrame, layout: str = "patient", length_ms: int =
     )
     # Copies of a position are identical rows; the clustering shuffle by
     # (archive_key, label) also serves the de-duplication.
-    rows = rows.repartition("archive_key", "label").distinct()
+    # The number of tasks is given: Spark would merge them by size to about one
+    # per core, and the last few would run alone.
+    rows = rows.repartition(even_tasks(rows.sparkSession), "archive_key", "label").distinct()
     return rows.sortWithinPartitions("archive_key", "label", "event_time", "partition", "offset")
 
 
@@ -147,11 +149,12 @@ def write_archive_objects(rows: DataFrame, objects_dir: str, layout: str = "pati
                 return {"patient_id": key, "timestamp": label, "data_type": kind} if with_sidecar else None
 
             digest = hashlib.md5(data).hexdigest()
-            put(fs, object_path(base, name), data, tags("ecg_signal"))
+            path = object_path(base, name)
+            put(fs, path, data, tags("ecg_signal"))
             side = None
             if with_sidecar:
                 side = sidecar_text(digest, posixpath.basename(name))
-                put(fs, object_path(base, name + ".md5"), side.encode("utf-8"), tags("ecg_checksum"))
+                put(fs, path + ".md5", side.encode("utf-8"), tags("ecg_checksum"))
             out.append((name, key, label, len(group), len(data), digest, side))
             if len(out) >= 1000:
                 yield listed(out)

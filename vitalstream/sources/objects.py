@@ -74,13 +74,18 @@ def put(fs, path: str, data: bytes, tags: dict[str, str] | None = None) -> None:
     Object stores show an object once it is complete. On file systems it is
     written under another name and moved.
     """
-    fs.create_dir(posixpath.dirname(path), recursive=True)
     if fs.type_name in ("s3", "gcs", "abfs"):
+        fs.create_dir(posixpath.dirname(path), recursive=True)
         with fs.open_output_stream(path, metadata=tags) as out:
             out.write(data)
         return
     part = f"{path}.{uuid.uuid4().hex}.part"
-    with fs.open_output_stream(part) as out:
+    try:
+        out = fs.open_output_stream(part)
+    except FileNotFoundError:  # most objects join others in a folder, so it is made only when missing
+        fs.create_dir(posixpath.dirname(path), recursive=True)
+        out = fs.open_output_stream(part)
+    with out:
         out.write(data)
     fs.move(part, path)
 

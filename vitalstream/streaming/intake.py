@@ -37,7 +37,7 @@ from vitalstream.config import ALERT_WINDOW_MS
 from vitalstream.functions.time import window_start_millis
 from vitalstream.operators.decode import READING_COLUMNS, parse_records, reject_reason
 from vitalstream.sources.commits import exists, make_folder, publish
-from vitalstream.sources.records import POSITION, on_topics, spread_small_input
+from vitalstream.sources.records import POSITION, on_topics, spread_evenly
 
 IDLE_MS = 30_000
 READING, LATE, REJECT = "reading", "late", "reject"
@@ -135,7 +135,7 @@ def start_intake(
         spark = batch.sparkSession
         before = read_clock(spark, work_dir, batch_id - 1, topics)
         unpublished = f"{work_dir}/unpublished/{uuid.uuid4().hex}"
-        rows = judged(spread_small_input(batch), before.clock_ms, length_ms)
+        rows = judged(spread_evenly(batch), before.clock_ms, length_ms)
         rows.write.partitionBy("outcome", "topic").parquet(unpublished)
         written = spark.read.schema(rows.schema).parquet(unpublished).where(F.col("outcome") != REJECT)
         arrived = F.unix_millis("timestamp")
