@@ -9,6 +9,7 @@ bounded by one batch plus one group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -70,3 +71,11 @@ def complete_slices(batches: Iterator[pa.RecordBatch], keys: list[str], columns:
         carry, last = batch.slice(starts[-1]), names[-1]
     if carry is not None:
         yield last, carry.select(columns)
+
+
+def complete_tables(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each group's key and all its columns as an Arrow table."""
+    first = next(batches, None)
+    if first is not None:
+        for key, rows in complete_slices(chain([first], batches), keys, first.schema.names):
+            yield key, pa.Table.from_batches([rows])
